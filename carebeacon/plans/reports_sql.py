@@ -1,0 +1,13 @@
+"""Reference SQL (DuckDB dialect) for the report jobs, used as test oracles."""
+
+from carebeacon.plans.features_sql import ED_VISITS_SQL
+
+EMERGENCY_ZIP_REPORT_SQL = f"""
+WITH ed AS ({ED_VISITS_SQL}),
+z AS (SELECT p.patient_id, MAX(CASE WHEN r.zipcode IS NOT NULL THEN 1 ELSE 0 END) AS hz
+      FROM patients p LEFT JOIN config_risk_zipcodes r ON p.current_zip = r.zipcode GROUP BY 1),
+ranked AS (SELECT CAST(ROW_NUMBER() OVER (ORDER BY ed.ed_visits_12mo DESC, ed.patient_id) AS INTEGER) AS rank,
+                  ed.patient_id, ed.ed_visits_12mo, z.hz AS is_high_risk_zip
+           FROM ed JOIN z ON ed.patient_id = z.patient_id WHERE ed.ed_visits_12mo >= 1)
+SELECT * FROM ranked WHERE rank <= 100
+"""
