@@ -34,8 +34,10 @@ FEATURE_COLUMNS = (
     "clinical_notes_count_12mo", "highrisk_notes_count_12mo",
 )
 
-# The 21 numeric model inputs, in feature-table order.
-MODEL_FEATURES = FEATURE_COLUMNS[6:]
+# The 21 numeric model inputs, in feature-table order: age and the 20 columns
+# from is_high_risk_zip to highrisk_notes_count_12mo.  Ids, dates and the
+# demographic text columns are not inputs.
+MODEL_FEATURES = ("age",) + FEATURE_COLUMNS[6:]
 
 TRAINING_COLUMNS = FEATURE_COLUMNS + (
     "historical_risk_score", "historical_risk_category", "label_homeless_risk_90d")

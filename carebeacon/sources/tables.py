@@ -114,3 +114,8 @@ class ClinicalTables:
     @cached_property
     def doc_type_rules(self) -> DataFrame:
         return self.table("config_highrisk_doc_types")
+
+
+def apply_defaults(load: DataFrame, table: str, run_ts: dt.datetime | None = None) -> DataFrame:
+    """Fill declared defaults into a load that omits columns; explicit NULLs stay NULL."""
+    return conform(load, table, run_ts)

@@ -57,3 +57,30 @@ def write_next_version(df: DataFrame, path: str) -> str:
     target = f"{path.rstrip('/')}/{_PREFIX}{nxt:06d}"
     df.write.mode("overwrite").parquet(target)
     return target
+
+
+# Append-only tables keep each committed batch in its own ``part=`` folder.
+_PART = "part="
+
+
+def committed_parts(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the committed batches of an append-only table, oldest first."""
+    fs, jpath, jvm = _fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    out = []
+    for status in fs.listStatus(jpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(_PART):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                out.append(f"{path.rstrip('/')}/{name}")
+    return sorted(out)
+
+
+def write_new_part(df: DataFrame, path: str) -> str:
+    """Append ``df`` as a new committed batch folder of the table at ``path``."""
+    import time
+    import uuid
+    target = f"{path.rstrip('/')}/{_PART}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(target)
+    return target
