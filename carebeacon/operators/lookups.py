@@ -1,9 +1,11 @@
 """Rule-table lookups joined by broadcast only behind a size check.
 
 Rule tables ("rules as data") are small by design, but nothing in the store
-enforces that.  ``bounded_broadcast`` counts the rows first and hints a
-broadcast only when the count is within ``max_rows``; above it the join is left
-to Catalyst and adaptive execution (a shuffle join).
+enforces that.  ``bounded_broadcast`` hints a broadcast only when the
+optimizer's size estimate of the lookup (from file sizes and the plan) is
+within ``max_bytes``; when no estimate is available it counts at most
+``max_rows + 1`` rows instead.  Above the bound the join is left to Catalyst and
+adaptive execution, which plan a shuffle join.
 """
 
 from __future__ import annotations
@@ -11,13 +13,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` in bytes, when the session exposes it."""
+    try:
+        stats = df._jdf.queryExecution().optimizedPlan().stats()
+        return int(str(stats.sizeInBytes()))
+    except Exception:
+        return None
+
+
+def bounded_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES,
+                      max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    size = estimated_bytes(df)
+    if size is not None:
+        small = size <= max_bytes
+    else:
+        small = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if small else df
 
 
 def rule_keys(rules: DataFrame, key: str, alias: str) -> DataFrame:

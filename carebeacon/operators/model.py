@@ -18,6 +18,7 @@ the same input, seed and partitioning give the same forest.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -150,19 +151,33 @@ def prepare_training(rows: DataFrame, label: str, partitions: int,
     return rows.repartition(partitions, key).sortWithinPartitions(*rows.columns)
 
 
+ROWS_PER_TRAINING_PARTITION = 250_000
+
+
+def training_partitions(spark: SparkSession, n_rows: int) -> int:
+    """Partitions for fitting: one per core, more when a core would get over 250k rows.
+
+    Forest fitting is CPU-bound per level, so every core should hold a share.
+    """
+    cores = max(1, spark.sparkContext.defaultParallelism)
+    return max(cores, math.ceil(n_rows / ROWS_PER_TRAINING_PARTITION))
+
+
 def fit_risk_model(rows: DataFrame, features: tuple[str, ...], label: str = "label",
                    partitions: int | None = None, forest_params: dict | None = None,
                    key: str = "patient_id") -> RiskModel:
     """Fit scaler, class weights and forest on ``rows`` (features as columns).
 
     Raises ``SingleClassError`` when the labels hold fewer than two classes.
+    The partition count follows the row count unless given, so the same input
+    always gets the same partitioning and hence the same forest.
     """
     spark = rows.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     base = rows.select(key, *features, F.col(label).cast("int").alias("label"))
     weights = class_weights(base).cache()
     try:
         present = weights.select("label", "n").collect()
+        parts = partitions or training_partitions(spark, sum(r.n for r in present))
         if len(present) < 2:
             raise SingleClassError(
                 "training labels hold a single class "

@@ -1,9 +1,15 @@
 """Integrity checks the source store declares but does not enforce.
 
 For each table: the key column must be unique, NOT NULL columns must be
-filled, and foreign keys must point at an existing parent.  Each check is a
-distributed aggregate or anti-join; only the violation counts leave Spark.
-Values compare exactly, with case and spaces.
+filled, and foreign keys must point at an existing parent.  Values compare
+exactly, with case and spaces.
+
+Each table is checked in one grouped pass: rows are grouped by their key
+(pre-aggregated on the map side, so a key stored millions of times costs one
+partial row per task), which yields both the duplicated keys and the NULL
+counts.  A foreign key is checked on its distinct values with their row counts,
+anti-joined to the parent's distinct keys, so the shuffle carries values, not
+rows.  Only the violation counts leave Spark.
 """
 
 from __future__ import annotations
@@ -21,40 +27,42 @@ RESULT_SCHEMA = "table_name string, rule string, column_name string, violations
 def _row(table: str, rule: str, column: str, count: F.Column):
     return F.struct(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
                     F.lit(column).alias("column_name"),
-                    count.cast("bigint").alias("violations"))
-
-
-def primary_key_violations(df: DataFrame, table: str, key: str) -> DataFrame:
-    """Number of distinct non-NULL key values stored in more than one row."""
-    dupes = (df.where(F.col(key).isNotNull()).groupBy(key).count()
-             .where(F.col("count") > 1))
-    return dupes.agg(F.count(F.lit(1)).alias("n")).select(
-        _row(table, "primary_key", key, F.col("n")).alias("r")).select("r.*")
-
-
-def not_null_violations(df: DataFrame, table: str, columns: tuple[str, ...]) -> DataFrame:
-    """Rows with a NULL in each NOT NULL column, from one scan of the table."""
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
-    rows = F.array(*[_row(table, "not_null", c, F.col(c)) for c in columns])
-    return counts.select(F.explode(rows).alias("r")).select("r.*")
+                    F.coalesce(count, F.lit(0)).cast("bigint").alias("violations"))
+
+
+def key_and_null_violations(df: DataFrame, table: str, key: str,
+                            not_null: tuple[str, ...]) -> DataFrame:
+    """Duplicated keys (distinct non-NULL values in several rows) and NULLs per column."""
+    others = [c for c in not_null if c != key]
+    per_key = df.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in others])
+    k = F.col(key)
+    totals = per_key.agg(
+        F.count_if(k.isNotNull() & (F.col("_rows") > 1)).alias("_dupes"),
+        F.sum(F.when(k.isNull(), F.col("_rows")).otherwise(F.lit(0))).alias(f"_null_{key}"),
+        *[F.sum(f"_null_{c}").alias(f"_null_{c}") for c in others])
+    rows = [_row(table, "primary_key", key, F.col("_dupes"))]
+    rows += [_row(table, "not_null", c, F.col(f"_null_{c}")) for c in not_null]
+    return totals.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
 def foreign_key_violations(child: DataFrame, table: str, column: str,
                            parent: DataFrame, parent_column: str) -> DataFrame:
     """Rows whose non-NULL reference is absent from the parent column."""
-    keys = parent.select(F.col(parent_column).alias(column)).where(F.col(column).isNotNull()) \
-        .distinct()
-    orphans = child.select(column).where(F.col(column).isNotNull()).join(keys, column, "left_anti")
-    return orphans.agg(F.count(F.lit(1)).alias("n")).select(
+    keys = parent.where(F.col(parent_column).isNotNull()) \
+        .select(F.col(parent_column).alias(column)).distinct()
+    values = child.where(F.col(column).isNotNull()).groupBy(column).agg(
+        F.count(F.lit(1)).alias("_rows"))
+    orphans = values.join(keys, column, "left_anti")
+    return orphans.agg(F.sum("_rows").alias("n")).select(
         _row(table, "foreign_key", column, F.col("n")).alias("r")).select("r.*")
 
 
 def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per declared rule with its violation count (zeros included)."""
-    parts = []
-    for t in SOURCE_TABLES:
-        parts.append(primary_key_violations(tables[t], t, PRIMARY_KEYS[t]))
-        parts.append(not_null_violations(tables[t], t, NOT_NULL[t]))
-    for child, col, parent, pcol in FOREIGN_KEYS:
-        parts.append(foreign_key_violations(tables[child], child, col, tables[parent], pcol))
+    parts = [key_and_null_violations(tables[t], t, PRIMARY_KEYS[t], NOT_NULL[t])
+             for t in SOURCE_TABLES]
+    parts += [foreign_key_violations(tables[child], child, col, tables[parent], pcol)
+              for child, col, parent, pcol in FOREIGN_KEYS]
     return reduce(DataFrame.unionByName, parts)

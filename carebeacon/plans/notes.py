@@ -120,9 +120,14 @@ def topk_notes_per_patient(spark: SparkSession, data_dir: str, k: int = 10,
 
 def approx_topk_notes(spark: SparkSession, data_dir: str, k: int = 10, candidates: int = 20,
                       encoder_factory=HashedBagOfWords) -> DataFrame:
-    """Every patient's k nearest notes through the 8-bit quantised index."""
-    hits = r.approx_nearest_per_patient(_embedded(_notes(spark, data_dir), encoder_factory),
-                                        _query(encoder_factory), k, candidates)
+    """Every patient's k nearest notes through the 8-bit quantised index.
+
+    The notes are embedded once into a persisted index; the candidate scan
+    reads its quantised codes and only the candidates' full vectors are fetched.
+    """
+    index = _embedded(_notes(spark, data_dir), encoder_factory) \
+        .select("note_id", "patient_id", "embedding").persist()
+    hits = r.approx_nearest_per_patient(index, _query(encoder_factory), k, candidates)
     return hits.select("patient_id", "rank", "note_id", "distance")
 
 
