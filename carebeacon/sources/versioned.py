@@ -11,6 +11,9 @@ write replaces, so a restart gives the same table.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 _PREFIX = "version="
@@ -59,28 +62,31 @@ def write_next_version(df: DataFrame, path: str) -> str:
     return target
 
 
-# Append-only tables keep each committed batch in its own ``part=`` folder.
-_PART = "part="
-
-
-def committed_parts(spark: SparkSession, path: str) -> list[str]:
-    """Folders of the committed batches of an append-only table, oldest first."""
+def committed_folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of the committed ``<prefix>...`` sub-folders of ``path``, sorted."""
     fs, jpath, jvm = _fs(spark, path)
     if not fs.exists(jpath):
         return []
     out = []
     for status in fs.listStatus(jpath):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_PART):
+        if status.isDirectory() and name.startswith(prefix):
             if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(f"{path.rstrip('/')}/{name}")
+                out.append(name)
     return sorted(out)
 
 
+# Append-only tables keep each committed batch in its own ``part=`` folder.
+_PART = "part="
+
+
+def committed_parts(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the committed batches of an append-only table, oldest first."""
+    return [f"{path.rstrip('/')}/{n}" for n in committed_folders(spark, path, _PART)]
+
+
 def write_new_part(df: DataFrame, path: str) -> str:
     """Append ``df`` as a new committed batch folder of the table at ``path``."""
-    import time
-    import uuid
     target = f"{path.rstrip('/')}/{_PART}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(target)
     return target
