@@ -56,7 +56,10 @@ def scoring_rows(tables: ClinicalTables, as_of: dt.date, prior_scores: DataFrame
 
 def train(spark: SparkSession, data_dir: str, as_of=TRAIN_AS_OF,
           use_prior_score: bool = False) -> tuple[m.RiskModel, DataFrame]:
-    """Fit the forest on point-in-time training rows; returns (model, training rows)."""
+    """Fit the forest on point-in-time training rows; returns (model, training rows).
+
+    The training rows come back persisted; callers unpersist them when done.
+    """
     rows = training_rows(spark, data_dir, as_of).persist()
     model = m.fit_risk_model(rows, model_features(use_prior_score), LABEL)
     return model, rows
@@ -95,7 +98,8 @@ def train_forest(spark: SparkSession, data_dir: str, as_of=TRAIN_AS_OF) -> DataF
 def score_patients(spark: SparkSession, data_dir: str, train_as_of=TRAIN_AS_OF,
                    score_as_of=SCORE_AS_OF) -> DataFrame:
     """Score every point-in-time feature row at ``score_as_of`` with a fresh forest."""
-    model, _ = train(spark, data_dir, train_as_of)
+    model, rows = train(spark, data_dir, train_as_of)
+    rows.unpersist()
     tables = ClinicalTables(spark, data_dir)
     return model.score(scoring_rows(tables, as_date(score_as_of)))
 
@@ -109,6 +113,7 @@ def training_metrics(spark: SparkSession, data_dir: str, as_of=TRAIN_AS_OF) -> D
     summary = rows.agg(F.count(F.lit(1)).alias("n"), F.avg(F.col(LABEL).cast("double")).alias("r")
                        ).first()
     scored.unpersist()
+    rows.unpersist()
     return spark.createDataFrame(
         [(auc, int(summary["n"]), len(model.features), summary["r"])],
         "auc_score double, n_samples bigint, n_features int, positive_rate double")
@@ -116,14 +121,16 @@ def training_metrics(spark: SparkSession, data_dir: str, as_of=TRAIN_AS_OF) -> D
 
 def feature_importance(spark: SparkSession, data_dir: str, as_of=TRAIN_AS_OF) -> DataFrame:
     """The forest's impurity importances, ranked; the top ten are rank <= 10."""
-    model, _ = train(spark, data_dir, as_of)
+    model, rows = train(spark, data_dir, as_of)
+    rows.unpersist()
     return model.importances(spark)
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str, model_dir: str | None = None,
                     train_as_of=TRAIN_AS_OF, score_as_of=SCORE_AS_OF) -> DataFrame:
     """Scores of the in-memory model next to those of the same model saved and reloaded."""
-    model, _ = train(spark, data_dir, train_as_of)
+    model, rows = train(spark, data_dir, train_as_of)
+    rows.unpersist()
     path = model.save(model_dir or fresh_dir(spark, "risk_model"))
     reloaded = m.RiskModel.load(path)
     if reloaded.features != model.features:
@@ -220,6 +227,7 @@ def risk_band_transitions(spark: SparkSession, data_dir: str, train_as_of=TRAIN_
                           score_as_of=SCORE_AS_OF) -> DataFrame:
     """Patients per (stored prior band, new band); no usable prior score is 'NONE'."""
     model, rows = train(spark, data_dir, train_as_of)
+    rows.unpersist()
     tables = ClinicalTables(spark, data_dir)
     new = best_score_per_patient(model.score(scoring_rows(tables, as_date(score_as_of))))
     old = best_score_per_patient(tables.patient_risk_scores.where(
