@@ -53,3 +53,37 @@ def test_look_back_counts_are_nested(spark, sf001):
     bad = df.where("encounters_3mo > encounters_6mo OR encounters_6mo > encounters_12mo "
                    "OR encounters_3mo < 0").count()
     assert bad == 0
+
+
+def test_later_rows_never_change_point_in_time_features(spark, sf0001):
+    """Copies of every child row, re-dated on or after the reporting date, change nothing."""
+    from types import SimpleNamespace
+
+    from pyspark.sql import functions as F
+
+    from carebeacon.sources.tables import ClinicalTables
+
+    t = ClinicalTables(spark, sf0001)
+    as_of = pf.as_date("2025-06-30")
+    date_cols = {"encounters": "admit_date", "diagnoses": "diagnosis_date",
+                 "medications": "prescription_date", "labs_vitals": "lab_date",
+                 "social_flags": "flag_date", "clinical_notes": "note_date"}
+    later = {}
+    for name, col in date_cols.items():
+        df = t.table(name)
+        kind = dict(df.dtypes)[col]
+        shifted = F.lit(as_of.isoformat()).cast(kind) if kind == "date" else \
+            F.lit("2025-06-30 00:00:00").cast(kind)
+        extra = df.withColumn(col, shifted).withColumn(df.columns[0],
+                                                       F.concat(F.col(df.columns[0]), F.lit("x")))
+        later[name] = df.unionByName(extra)
+    grown = SimpleNamespace(
+        patients=t.patients, zip_rules=t.zip_rules, facility_rules=t.facility_rules,
+        service_line_rules=t.service_line_rules, doc_type_rules=t.doc_type_rules, **later)
+    before = sorted(map(tuple, pf.feature_table(t, as_of, point_in_time=True).collect()),
+                    key=repr)
+    after = sorted(map(tuple, pf.feature_table(grown, as_of, point_in_time=True).collect()),
+                   key=repr)
+    assert before == after
+    assert sorted(map(tuple, pf.feature_table(grown, as_of).collect()), key=repr) != \
+        sorted(map(tuple, pf.feature_table(t, as_of).collect()), key=repr)
