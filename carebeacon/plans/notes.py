@@ -49,7 +49,8 @@ def note_index(spark: SparkSession, data_dir: str, encoder_factory=HashedBagOfWo
 
 def embed_notes(spark: SparkSession, data_dir: str, encoder_factory=HashedBagOfWords) -> DataFrame:
     """(note_id, embedding) for every distinct note with text, whole text encoded."""
-    notes = r.unique_notes(_notes(spark, data_dir))
+    notes = r.unique_notes(_notes(spark, data_dir).select(
+        "note_id", "patient_id", "note_text", "created_at"))
     return notes.select("note_id", embedding_column("note_text", encoder_factory)
                         .alias("embedding"))
 
@@ -81,15 +82,17 @@ def _query(encoder_factory, text: str = HOUSING_QUERY) -> list[float]:
     return encode_query(text, encoder_factory)
 
 
-def _embedded(notes: DataFrame, encoder_factory) -> DataFrame:
-    return r.unique_notes(notes).withColumn(
+def _embedded(notes: DataFrame, encoder_factory, *extra: str) -> DataFrame:
+    """Distinct notes with text and their embedding, keeping only the needed columns."""
+    kept = notes.select("note_id", "patient_id", "note_text", "created_at", *extra)
+    return r.unique_notes(kept).withColumn(
         "embedding", embedding_column("note_text", encoder_factory))
 
 
 def retrieve_notes(spark: SparkSession, data_dir: str, k: int = 5, query: str = HOUSING_QUERY,
                    encoder_factory=HashedBagOfWords) -> DataFrame:
     """The k notes nearest the query across all patients, nearest first."""
-    hits = r.nearest(_embedded(_notes(spark, data_dir), encoder_factory),
+    hits = r.nearest(_embedded(_notes(spark, data_dir), encoder_factory, "note_type"),
                      _query(encoder_factory, query), k)
     return hits.select("rank", "note_id", "patient_id", "note_type", "distance")
 
