@@ -102,15 +102,24 @@ def demographics(patients: DataFrame, as_of: dt.date) -> DataFrame:
                     "gender", "current_zip", "insurance_status"))
 
 
+def with_zip_risk(rows: DataFrame, zip_rules: DataFrame) -> DataFrame:
+    """Add the zip tag to rows with ``current_zip``: one output row per matching rule row.
+
+    A zip listed twice gives two rows; an unlisted or NULL zip gives one row
+    with flag 0 and weight 0.0.
+    """
+    rules = bounded_broadcast(
+        zip_rules.where(F.col("zipcode").isNotNull())
+        .select(F.col("zipcode").alias("_zip"), F.col("risk_weight").alias("_weight")))
+    return (rows.join(rules, rows["current_zip"] == rules["_zip"], "left")
+            .withColumn("is_high_risk_zip", F.col("_zip").isNotNull().cast("int"))
+            .withColumn("zip_risk_weight", F.coalesce(F.col("_weight"), F.lit(0.0)))
+            .drop("_zip", "_weight"))
+
+
 def zip_risk(patients: DataFrame, zip_rules: DataFrame) -> DataFrame:
     """Per distinct (patient, zip) and per matching rule row: listed flag and weight."""
-    rules = bounded_broadcast(
-        zip_rules.where(F.col("zipcode").isNotNull()).select("zipcode", "risk_weight"))
-    pz = patients.select("patient_id", "current_zip").distinct()
-    return (pz.join(rules, pz["current_zip"] == rules["zipcode"], "left")
-            .select("patient_id", "current_zip",
-                    F.col("zipcode").isNotNull().cast("int").alias("is_high_risk_zip"),
-                    F.coalesce(F.col("risk_weight"), F.lit(0.0)).alias("zip_risk_weight")))
+    return with_zip_risk(patients.select("patient_id", "current_zip").distinct(), zip_rules)
 
 
 # --------------------------------------------------------------------------- encounters

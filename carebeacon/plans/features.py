@@ -55,15 +55,7 @@ def feature_table(tables: ClinicalTables, as_of: dt.date,
     history = ops.History.of(tables)
     if point_in_time:
         history = ops.history_before(history, as_of)
-    base = ops.demographics(tables.patients, as_of)
-    zips = ops.zip_risk(tables.patients, tables.zip_rules)
-    out = base.join(zips, ["patient_id", "current_zip"], "left")
-    # A NULL zip never matches the distinct (patient, zip) pair above, so it is
-    # restored here as unlisted.
-    out = out.withColumns({
-        "is_high_risk_zip": F.coalesce("is_high_risk_zip", F.lit(0)),
-        "zip_risk_weight": F.coalesce("zip_risk_weight", F.lit(0.0)),
-    })
+    out = ops.with_zip_risk(ops.demographics(tables.patients, as_of), tables.zip_rules)
     parts = (
         ops.encounter_features(history.encounters, tables.service_line_rules,
                                tables.facility_rules, as_of),
