@@ -247,7 +247,7 @@ def retrain_feedback_rounds(spark: SparkSession, data_dir: str, rounds: int = 3,
                             output_dir: str | None = None) -> DataFrame:
     """Train, score and save repeatedly, each round's scores feeding the next.
 
-    Round 1 uses the stored prior scores as the ``historical_risk_score``
+    The first round uses the stored prior scores as the ``historical_risk_score``
     input; every later round uses the scores the previous round wrote.  Each
     round writes a new version of the score table.  Returns one row per round
     with its training size, in-sample AUC, mean written score and the number of
