@@ -198,10 +198,20 @@ def score_cohort(spark: SparkSession, data_dir: str, model_path: str,
     return best_score_per_patient(model.score(rows))
 
 
-def holdout_split(rows: DataFrame, held_out_percent: int = 25, salt: int = 7) -> DataFrame:
-    """Add ``held_out``: a fixed hash split by patient, the same on every run."""
-    bucket = F.pmod(F.xxhash64(F.lit(salt), F.col("patient_id")), F.lit(100))
-    return rows.withColumn("held_out", bucket < held_out_percent)
+def holdout_split(rows: DataFrame, held_out_fraction: float = 0.25, salt: int = 7) -> DataFrame:
+    """Add ``held_out``: a fixed split by patient holding out about 25% of the rows.
+
+    Each patient gets a hash of its id; patients whose hash falls at or below
+    the approximate ``held_out_fraction`` quantile of the rows' hashes are held
+    out.  All rows of a patient share the hash, so the sets are disjoint, and
+    the split is the same on every run.
+    """
+    h = F.xxhash64(F.lit(salt), F.col("patient_id"))
+    cut = rows.select(h.alias("h")).agg(
+        F.percentile_approx("h", held_out_fraction, 10_000).alias("cut")).first()["cut"]
+    if cut is None:
+        return rows.withColumn("held_out", F.lit(False))
+    return rows.withColumn("held_out", h <= F.lit(cut))
 
 
 def holdout_evaluation(spark: SparkSession, data_dir: str, as_of=TRAIN_AS_OF,
