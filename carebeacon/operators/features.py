@@ -96,8 +96,12 @@ def for_every_patient(patients: DataFrame, per_patient: DataFrame,
 # --------------------------------------------------------------------------- demographics
 
 def demographics(patients: DataFrame, as_of: dt.date) -> DataFrame:
-    """Distinct patient versions with age as a difference of calendar years."""
-    return (patients.select(*DEMOGRAPHIC_COLUMNS).distinct()
+    """Distinct patient versions with age as a difference of calendar years.
+
+    Partitioning by patient_id first lets the distinct and every later join on
+    patient_id share one shuffle of the patient table.
+    """
+    return (patients.select(*DEMOGRAPHIC_COLUMNS).repartition("patient_id").distinct()
             .select("patient_id", "dob", calendar_year_age(F.col("dob"), as_of).alias("age"),
                     "gender", "current_zip", "insurance_status"))
 
