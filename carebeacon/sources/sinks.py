@@ -87,14 +87,16 @@ def append_summaries(summaries: DataFrame, path: str, model_version: str,
                      run_ts: dt.datetime) -> DataFrame:
     """Append a run's summaries without errors to the summary table at ``path``.
 
-    Rows carrying an error are not written; fallback summaries are.  Earlier
-    rows are never rewritten.  A failing write raises.  Returns the rows as
-    written in this run, read back from the table.
+    Rows carrying an error are not written; fallback summaries are.  Each run
+    writes its own folder, which must not exist yet, so earlier rows are never
+    rewritten and a repeated (version, run time) raises.  A failing write
+    raises.  Returns the rows as written in this run, read back from the table.
     """
     if "error" in summaries.columns:
         summaries = summaries.where(F.col("error").isNull())
     rows = summary_rows(summaries, model_version, run_ts)
     run_key = run_ts.strftime("%Y%m%dT%H%M%S%f")
-    target = f"{path.rstrip('/')}/run={run_key}"
-    rows.write.mode("overwrite").parquet(target)
+    version_key = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in model_version)
+    target = f"{path.rstrip('/')}/run={run_key}-{version_key}"
+    rows.write.mode("errorifexists").parquet(target)
     return summaries.sparkSession.read.parquet(target)

@@ -141,3 +141,19 @@ def test_index_is_incremental_and_restartable(spark, sf0001, tmp_path):
     assert again.count() == n
     assert sorted(map(tuple, first.select("note_id", "note_text").collect())) == \
         sorted(map(tuple, again.select("note_id", "note_text").collect()))
+
+
+def test_summary_appends_never_rewrite(spark, sf0001, tmp_path):
+    import datetime as dt
+
+    from carebeacon.sources import sinks
+
+    table = str(tmp_path / "summaries")
+    rows = notes.batch_summaries(spark, sf0001).persist()
+    first = sinks.append_summaries(rows, table, "v1.0", dt.datetime(2026, 1, 10))
+    sinks.append_summaries(rows, table, "v1.0", dt.datetime(2026, 1, 11))
+    with pytest.raises(Exception):
+        sinks.append_summaries(rows, table, "v1.0", dt.datetime(2026, 1, 10))
+    all_rows = spark.read.parquet(table)
+    assert all_rows.count() == 2 * first.count()
+    assert all_rows.select("summary_id").distinct().count() == all_rows.count()
