@@ -213,17 +213,23 @@ def patient_features_point_in_time(spark: SparkSession, data_dir: str,
     return feature_table(ClinicalTables(spark, data_dir), as_date(as_of), point_in_time=True)
 
 
+MAX_BROADCAST_IDS = 1_000_000
+
+
 def select_cohort(df: DataFrame, patient_ids: list[str] | None) -> DataFrame:
     """Rows whose patient_id equals a listed id exactly; ``None`` keeps everyone.
 
-    The ids travel as a broadcast DataFrame, so they are never spliced into SQL.
+    The ids travel as a DataFrame, never spliced into SQL; it is broadcast when
+    the list holds at most a million ids and shuffle-joined otherwise.
     """
     if patient_ids is None:
         return df
     spark = df.sparkSession
-    ids = spark.createDataFrame([(p,) for p in dict.fromkeys(patient_ids)],
-                                "patient_id string")
-    return df.join(F.broadcast(ids), "patient_id", "left_semi")
+    unique = list(dict.fromkeys(patient_ids))
+    ids = spark.createDataFrame([(p,) for p in unique], "patient_id string")
+    if len(unique) <= MAX_BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return df.join(ids, "patient_id", "left_semi")
 
 
 def cohort_features(spark: SparkSession, data_dir: str, patient_ids: list[str] | None = None,
