@@ -28,10 +28,20 @@ PROMPT_TAIL = "\n\nProvide a structured summary highlighting key risk factors:"
 
 
 def render_timestamp(ts: Column) -> Column:
-    """'yyyy-MM-dd HH:mm:ss', plus '.ffffff' when the microseconds are non-zero."""
-    base = F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
-    micros = F.date_format(ts, "SSSSSS")
-    return F.when(micros == F.lit("000000"), base).otherwise(F.concat(base, F.lit("."), micros))
+    """'yyyy-MM-dd HH:mm:ss', plus '.ffffff' when the microseconds are non-zero.
+
+    Built from the timestamp's fields rather than ``date_format``, which would
+    pass a zone-less value through the session time zone and move wall-clock
+    times that fall in a daylight-saving gap.
+    """
+    sec = F.date_part(F.lit("SECOND"), ts)
+    whole = F.floor(sec).cast("int")
+    micros = ((sec - whole) * F.lit(1_000_000)).cast("int")
+    base = F.format_string("%04d-%02d-%02d %02d:%02d:%02d", F.year(ts), F.month(ts),
+                           F.dayofmonth(ts), F.hour(ts), F.minute(ts), whole)
+    return (F.when(ts.isNull(), F.lit(None).cast("string"))
+            .when(micros == 0, base)
+            .otherwise(F.concat(base, F.lit("."), F.lpad(micros.cast("string"), 6, "0"))))
 
 
 def or_empty(c: Column) -> Column:

@@ -157,3 +157,21 @@ def test_summary_appends_never_rewrite(spark, sf0001, tmp_path):
     all_rows = spark.read.parquet(table)
     assert all_rows.count() == 2 * first.count()
     assert all_rows.select("summary_id").distinct().count() == all_rows.count()
+
+
+def test_note_dates_render_the_same_in_any_session_zone(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from carebeacon.functions.text import render_timestamp
+
+    df = spark.createDataFrame([(dt.datetime(2025, 3, 9, 2, 30, 0, 120),),
+                                (dt.datetime(2025, 11, 2, 1, 30),), (None,)], "ts timestamp_ntz")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = [r[0] for r in df.select(render_timestamp(F.col("ts"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == ["2025-03-09 02:30:00.000120", "2025-11-02 01:30:00", None]
