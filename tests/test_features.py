@@ -46,6 +46,8 @@ def test_feature_table_never_reads_note_text(spark, sf001):
         .executedPlan().toString()
     assert "note_text" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    assert "EvalPython" not in plan
+    assert "partial_" in plan
 
 
 def test_look_back_counts_are_nested(spark, sf001):
