@@ -35,14 +35,16 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """Return the cluster's shared checkpoint folder, creating a private one if unset."""
-    base = spark.conf.get(_CHECKPOINT_KEY, None)
+    """Return the cluster's shared checkpoint folder, creating a private one if unset.
+
+    The private folder is only for sessions without ``spark.checkpoint.dir``
+    (local runs and tests); it also becomes the context's checkpoint folder.
+    """
+    base = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not base:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="carebeacon-"))
         base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = tempfile.mkdtemp(prefix="carebeacon-")
-        spark.conf.set(_CHECKPOINT_KEY, base)
-    if spark.sparkContext.getCheckpointDir() is None:
+    elif spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
 
