@@ -145,8 +145,7 @@ class RiskModel:
         return cls(PipelineModel.load(path))
 
 
-def prepare_training(rows: DataFrame, label: str, partitions: int,
-                     key: str = "patient_id") -> DataFrame:
+def prepare_training(rows: DataFrame, partitions: int, key: str = "patient_id") -> DataFrame:
     """Fixed partitioning and in-partition order, so fitting is reproducible."""
     return rows.repartition(partitions, key).sortWithinPartitions(*rows.columns)
 
@@ -184,7 +183,7 @@ def fit_risk_model(rows: DataFrame, features: tuple[str, ...], label: str = "lab
                 f"({', '.join(f'{r.label}: {r.n} rows' for r in present) or 'no rows'}); "
                 "a risk classifier needs both outcomes")
         train = prepare_training(
-            base.join(F.broadcast(weights.select("label", "weight")), "label"), "label", parts, key
+            base.join(F.broadcast(weights.select("label", "weight")), "label"), parts, key
         ).persist()
         scaling = fit_scaling(train, features)
         params = dict(FOREST_PARAMS)
