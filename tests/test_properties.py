@@ -70,3 +70,43 @@ def test_encounter_aggregates_match_brute_force(spark, rows):
         g, w = got[pid], want[pid]
         assert g[:6] == w[:6] and g[7] == w[7], (pid, g, w)
         assert (g[6] is None and w[6] is None) or abs(g[6] - w[6]) < 1e-9, (pid, g, w)
+
+
+med_row = st.tuples(st.sampled_from(["m1", "m2", "m3"]), st.sampled_from(["p1", "p2", "p9"]),
+                    st.sampled_from([True, False, None]),
+                    st.sampled_from(["active", "Active", "ACTIVE", "on hold", None]))
+flag_row = st.tuples(st.sampled_from(["f1", "f2", "f3", "f4"]), st.sampled_from(["p1", "p2", "p9"]),
+                     st.sampled_from(["homelessness", "Homelessness", "food_insecurity",
+                                      "housing_unstable ", None]),
+                     st.sampled_from([0.2, 1.5, -0.1, None]),
+                     st.sampled_from([True, False, None]))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(med_row, max_size=10), st.lists(flag_row, max_size=10))
+def test_medication_and_flag_aggregates_match_brute_force(spark, meds, flags):
+    m = spark.createDataFrame([(i, p, None, None, None, a, s, None) for i, p, a, s in meds],
+                              SCHEMAS["medications"])
+    f = spark.createDataFrame([(i, p, t, None, v, None, a, None) for i, p, t, v, a in flags],
+                              SCHEMAS["social_flags"])
+    patients = spark.createDataFrame([("p1",), ("p2",)], "patient_id string")
+    med = {r.patient_id: (r.medication_adherence_rate, r.active_medications_count)
+           for r in ops.for_every_patient(patients, ops.medication_features(m),
+                                          ("active_medications_count",)).collect()}
+    soc = {r.patient_id: tuple(r[c] for c in ops.SOCIAL_FEATURES)
+           for r in ops.for_every_patient(patients, ops.social_features(f),
+                                          ops.SOCIAL_ZERO).collect()}
+    for pid in ("p1", "p2"):
+        active = [r for r in meds if r[1] == pid and r[3] == "active"]
+        rated = [int(r[2]) for r in active if r[2] is not None]
+        want_rate = sum(rated) / len(rated) if rated else None
+        got_rate, got_n = med[pid]
+        assert got_n == len({r[0] for r in active})
+        assert (got_rate is None and want_rate is None) or abs(got_rate - want_rate) < 1e-12
+        mine = [r for r in flags if r[1] == pid]
+        want_flags = tuple(int(any(r[2] == t and r[4] is True for r in mine))
+                           for t in ("homelessness", "food_insecurity", "housing_unstable"))
+        sev = [r[3] for r in mine if r[4] is True and r[3] is not None]
+        got = soc[pid]
+        assert got[:3] == want_flags
+        assert (got[3] is None and not sev) or abs(got[3] - sum(sev) / len(sev)) < 1e-12
