@@ -25,7 +25,7 @@ from carebeacon.operators import retrieval as r
 from carebeacon.operators import summaries as s
 from carebeacon.operators.features import patient_ids
 from carebeacon.plans.features import select_cohort
-from carebeacon.session import fresh_dir
+from carebeacon.session import fresh_dir, shared_dir
 from carebeacon.sources import sinks
 from carebeacon.sources.tables import ClinicalTables
 from carebeacon.sources.versioned import committed_parts, write_new_part
@@ -125,11 +125,13 @@ def approx_topk_notes(spark: SparkSession, data_dir: str, k: int = 10, candidate
                       encoder_factory=HashedBagOfWords) -> DataFrame:
     """Every patient's k nearest notes through the 8-bit quantised index.
 
-    The notes are embedded once into a persisted index; the candidate scan
-    reads its quantised codes and only the candidates' full vectors are fetched.
+    The notes are embedded once into an index checkpointed in the shared
+    checkpoint folder; the candidate scan reads its quantised codes and only
+    the candidates' full vectors are fetched.
     """
+    shared_dir(spark)
     index = _embedded(_notes(spark, data_dir), encoder_factory) \
-        .select("note_id", "patient_id", "embedding").persist()
+        .select("note_id", "patient_id", "embedding").checkpoint()
     hits = r.approx_nearest_per_patient(index, _query(encoder_factory), k, candidates)
     return hits.select("patient_id", "rank", "note_id", "distance")
 

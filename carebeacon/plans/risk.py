@@ -22,7 +22,7 @@ from carebeacon.operators import features as ops
 from carebeacon.operators import metrics
 from carebeacon.operators import model as m
 from carebeacon.plans.features import MODEL_FEATURES, feature_table, select_cohort, training_frame
-from carebeacon.session import fresh_dir
+from carebeacon.session import fresh_dir, shared_dir
 from carebeacon.sources import sinks
 from carebeacon.sources.tables import ClinicalTables
 from carebeacon.sources.versioned import read_current
@@ -58,9 +58,12 @@ def train(spark: SparkSession, data_dir: str, as_of=TRAIN_AS_OF,
           use_prior_score: bool = False) -> tuple[m.RiskModel, DataFrame]:
     """Fit the forest on point-in-time training rows; returns (model, training rows).
 
-    The training rows come back persisted; callers unpersist them when done.
+    The training rows are checkpointed to the shared checkpoint folder, so the
+    fit, the statistics and any later in-sample scoring read them without
+    recomputing the features, and an executor loss cannot lose them.
     """
-    rows = training_rows(spark, data_dir, as_of).persist()
+    shared_dir(spark)
+    rows = training_rows(spark, data_dir, as_of).checkpoint()
     model = m.fit_risk_model(rows, model_features(use_prior_score), LABEL)
     return model, rows
 
