@@ -158,6 +158,12 @@ def score_documents(docs: DataFrame, model: ToxicityModel, text: str = "text",
     return docs.mapInArrow(score, schema)
 
 
+def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """The documents that a model trained on ``labels`` scores below ``threshold``."""
+    scored = score_documents(docs, train(docs, labels), name="__toxicity")
+    return scored.where(F.col("__toxicity") < threshold).drop("__toxicity")
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity score by a model that never saw the held-out fold."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
