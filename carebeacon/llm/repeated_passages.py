@@ -89,7 +89,7 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """For runs of windows that share a recurring start: where they begin, and their text.
 
     A task gives the text of equal surroundings only once."""
-    seen: set[tuple[int, int]] = set()
+    seen: set[int] = set()
     for batch in text_slices(batches):
         node, place, start, content, text = [], [], [], [], []
         for row, data in enumerate(texts_of(batch.column("text"))):
@@ -101,16 +101,16 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             begin, end = begin[hit], end[hit]
             keys = zip(chosen[begin].view(np.int64).tolist(), rolling.of(begin, end).view(np.int64).tolist())
             for key, a, b in zip(keys, begin.tolist(), end.tolist()):
-                node.append(batch.column("node")[row])
+                node.append(row)
                 place.append(a)
                 start.append(key[0])
                 content.append(key[1])
-                text.append(None if key in seen else data[a:b].tobytes())
-                seen.add(key)
-        if len(seen) > 500_000:
+                text.append(None if key[0] ^ key[1] in seen else data[a:b].tobytes())
+                seen.add(key[0] ^ key[1])
+        if len(seen) > 100_000:
             seen.clear()
         yield pa.RecordBatch.from_arrays(
-            [pa.array([n.as_py() for n in node], pa.binary()), pa.array(place, pa.int64()),
+            [batch.column("node").take(pa.array(node, pa.int64())), pa.array(place, pa.int64()),
              pa.array(start, pa.int64()), pa.array(content, pa.int64()), pa.array(text, pa.binary())],
             ["node", "place", "start", "content", "text"])
 
