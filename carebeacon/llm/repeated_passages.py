@@ -173,8 +173,8 @@ def repeated_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     samples = written(texts.select("document", "text").mapInArrow(
         sample, "document bigint, starts array<bigint>"), "samples").select(
         "document", F.explode("starts").alias("start"))
-    hits = samples.distinct().join(recurring(samples), "start").groupBy("document").agg(
-        F.collect_list("start").alias("starts"))
+    hits = samples.join(recurring(samples), "start").groupBy("document").agg(
+        F.collect_set("start").alias("starts"))
     around = written(texts.join(hits, "document").select("node", "text", "starts").mapInArrow(
         _surroundings, "node binary, place bigint, start bigint, content bigint, text binary"), "around")
     variants = written(around.groupBy("start", "content").agg(
