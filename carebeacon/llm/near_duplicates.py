@@ -7,10 +7,10 @@ point below the document's weight wins the component.  Frequent shingles cost th
 logarithm of their count, and two documents agree in a component with a probability of
 their weighted Jaccard similarity, the overlap of the multisets over their union.
 
-Signatures are cut into bands.  Documents that share a band are compared with the
-smallest of them, shingle by shingle; those that turn out too different are compared
-among themselves in the next round.  So a group of any size takes as many comparisons
-as members, and no bucket is left half searched.
+Signatures are cut into bands.  Documents that share a band are compared, shingle by
+shingle, with the one among them that shares most bands with others: in a group of edited
+copies that is the original or close to it.  Those that turn out too different are compared
+among themselves in the next round, with four times as many leaders, until none are left.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carebeacon.llm.components import connected_components
@@ -134,24 +134,34 @@ def similar_pairs(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     Members of one group are linked by way of common partners, not pair by pair.
     """
     banded = written(texts.mapInArrow(_banded, "node binary, keys array<bigint>"), "bands")
-    members = banded.select("node", F.explode("keys").alias("bucket"))
-    links = None
+    members = banded.select("node", F.explode("keys").alias("bucket")).distinct()
+    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    members = written(members.join(shared, "bucket"), "buckets")
+    company = members.groupBy("node").agg(F.sum("size").alias("company"))
+    members = members.join(company, "node").select("node", "bucket", "company")
+    links, heads_per_bucket = None, 1
     while True:
-        heads = members.groupBy("bucket").agg(
-            F.min("node").alias("a"), F.max("node").alias("last")).where("a < last").drop("last")
-        members = written(members.join(heads, "bucket").where("node != a"), "buckets")
-        pairs = written(members.select("a", F.col("node").alias("b")).distinct(), "pairs")
+        best = Window.partitionBy("bucket").orderBy(F.desc("company"), F.desc("node"))
+        heads = members.withColumn("rank", F.row_number().over(best)).where(
+            F.col("rank") <= heads_per_bucket).select(
+            "bucket", F.col("node").alias("a"), F.col("company").alias("a_company"))
+        compared = written(members.join(heads, "bucket").where(
+            F.struct("company", "node") < F.struct("a_company", "a")).select(
+            "bucket", "a", F.col("node").alias("b")), "compared")
+        pairs = written(compared.select("a", "b").distinct(), "pairs")
         if not pairs.limit(1).count():
             return links
         wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
         used = written(texts.join(wanted, "node", "left_semi").dropDuplicates(["node"]), "texts")
         sides = pairs.join(used.withColumnsRenamed({"node": "b", "text": "other"}), "b").join(
             used.withColumnRenamed("node", "a"), "a").select("a", "b", "text", "other")
-        scored = written(sides.mapInArrow(_compared, "a binary, b binary, similarity double"), "scored")
-        found = scored.where(F.col("similarity") >= similarity).select("a", "b")
+        found = written(sides.mapInArrow(_compared, "a binary, b binary, similarity double").where(
+            F.col("similarity") >= similarity).select("a", "b"), "links")
         links = found if links is None else links.union(found)
-        unlike = scored.where(F.col("similarity") < similarity).select("a", F.col("b").alias("node"))
-        members = members.join(unlike, ["a", "node"]).select("node", "bucket")
+        settled = compared.join(found, ["a", "b"]).select("bucket", F.col("b").alias("node")).union(
+            heads.select("bucket", "a"))
+        members = written(members.join(settled, ["bucket", "node"], "left_anti"), "buckets")
+        heads_per_bucket *= 4
 
 
 def near_duplicate_classes(docs: DataFrame, text: str = "text",
