@@ -98,9 +98,10 @@ def unpack(packed: np.ndarray, starts: np.ndarray, n_ids: int) -> np.ndarray:
 
 
 class WordwiseTokenizer:
-    """A tokenizer that drops white space, applied to each distinct word once.
+    """A tokenizer that drops case and white space, applied to each distinct word once.
 
-    Words are what ASCII white space separates.  The ids of recent words are kept.
+    Words are what ASCII white space separates, less a mark at the end.  The ids of recent
+    words are kept.
     """
 
     def __init__(self, definition: str) -> None:
@@ -110,17 +111,33 @@ class WordwiseTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, list[int]] = {}
 
+    def _learn(self, words: list[str], together: int) -> None:
+        """Encode new words, ``together`` at a time; purely alphabetic ones are never split."""
+        runs = [words[i:i + together] for i in range(0, len(words), together)]
+        encoded = self.tokenizer.encode_batch(list(map(" ".join, runs)), add_special_tokens=False)
+        for run, e in zip(runs, encoded):
+            ids = e.ids
+            if together == 1:
+                self.known[run[0]] = ids
+                continue
+            ends = np.cumsum(np.bincount(np.array(e.word_ids), minlength=len(run))).tolist()
+            if len(ends) == len(run):
+                self.known.update((w, ids[a:b]) for w, a, b in zip(run, [0, *ends], ends))
+
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end with ``end_id`` after each text, and each text's number of ids."""
         split = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
         words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_pylist()
+        distinct = [w.lower() if w.isascii() else w for w in words.dictionary.to_numpy(zero_copy_only=False).tolist()]
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        new = [w for w in distinct if w not in self.known]
-        for w, encoded in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[w] = encoded.ids
-        ids = [self.known[w] for w in distinct]
+        # A single mark after a letter at a word's end is a token of its own.
+        stems = [w[:-1] if w[-1:] in ".," and w[-2:-1].isalpha() else w for w in distinct]
+        new = [w for w in dict.fromkeys([".", ",", *stems]) if w not in self.known]
+        self._learn([w for w in new if w.lower().isalpha()], 1000)
+        self._learn([w for w in new if w not in self.known], 1)
+        ids = [self.known[s] if s == w else self.known[s] + self.known[w[-1]]
+               for s, w in zip(stems, distinct)]
         length = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
         flat = np.fromiter(chain.from_iterable(ids), dtype=np.uint32, count=int(length.sum()))
         code = words.indices.to_numpy(zero_copy_only=False)
@@ -139,7 +156,8 @@ class WordwiseTokenizer:
 def write_token_files(docs: DataFrame, tokenizer: str | Path, path: str, end_id: int = END_ID) -> None:
     """Encode the whole texts of ``docs`` and write them to the new table ``path`` in order of id.
 
-    ``tokenizer`` is a file of the tokenizers library whose tokenizer drops white space.
+    ``tokenizer`` is a file of the tokenizers library whose tokenizer drops case and white space
+    and splits words from punctuation.
     Null texts are empty; every document ends with ``end_id``.  Documents without an id come
     first, and those that share one are in order of a hash of their text.
     """
