@@ -18,7 +18,6 @@ the same input, seed and partitioning give the same forest.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -63,10 +62,17 @@ class Scaling:
 
 
 def fit_scaling(rows: DataFrame, features: tuple[str, ...]) -> Scaling:
-    """Training mean and population standard deviation of every cleaned feature."""
+    """Training mean and population standard deviation of every cleaned feature.
+
+    A constant feature has its own value as mean and a deviation of exactly 0, which
+    rounding in the summed squares would otherwise miss.
+    """
     aggs = []
     for i, c in enumerate(features):
-        aggs += [F.avg(clean_feature(c)).alias(f"m{i}"), F.stddev_pop(clean_feature(c)).alias(f"s{i}")]
+        x = clean_feature(c)
+        constant = F.min(x) == F.max(x)
+        aggs += [F.when(constant, F.min(x)).otherwise(F.avg(x)).alias(f"m{i}"),
+                 F.when(constant, 0.0).otherwise(F.stddev_pop(x)).alias(f"s{i}")]
     r = rows.agg(*aggs).first()
     means = tuple(float(r[f"m{i}"] or 0.0) for i in range(len(features)))
     stds = tuple(float(r[f"s{i}"] or 0.0) for i in range(len(features)))
@@ -150,40 +156,30 @@ def prepare_training(rows: DataFrame, partitions: int, key: str = "patient_id")
     return rows.repartition(partitions, key).sortWithinPartitions(*rows.columns)
 
 
-ROWS_PER_TRAINING_PARTITION = 250_000
-
-
-def training_partitions(spark: SparkSession, n_rows: int) -> int:
-    """Partitions for fitting: one per core, more when a core would get over 250k rows.
-
-    Forest fitting is CPU-bound per level, so every core should hold a share.
-    """
-    cores = max(1, spark.sparkContext.defaultParallelism)
-    return max(cores, math.ceil(n_rows / ROWS_PER_TRAINING_PARTITION))
+#: Raise it with the training rows; another number gives another forest.
+TRAINING_PARTITIONS = 16
 
 
 def fit_risk_model(rows: DataFrame, features: tuple[str, ...], label: str = "label",
-                   partitions: int | None = None, forest_params: dict | None = None,
+                   partitions: int = TRAINING_PARTITIONS, forest_params: dict | None = None,
                    key: str = "patient_id") -> RiskModel:
     """Fit scaler, class weights and forest on ``rows`` (features as columns).
 
     Raises ``SingleClassError`` when the labels hold fewer than two classes.
-    The partition count follows the row count unless given, so the same input
-    always gets the same partitioning and hence the same forest.
+    The forest depends on how rows are partitioned, so their number is a parameter:
+    the same input and ``partitions`` give the same forest on any cluster.
     """
-    spark = rows.sparkSession
     base = rows.select(key, *features, F.col(label).cast("int").alias("label"))
     weights = class_weights(base).cache()
     try:
         present = weights.select("label", "n").collect()
-        parts = partitions or training_partitions(spark, sum(r.n for r in present))
         if len(present) < 2:
             raise SingleClassError(
                 "training labels hold a single class "
                 f"({', '.join(f'{r.label}: {r.n} rows' for r in present) or 'no rows'}); "
                 "a risk classifier needs both outcomes")
         train = prepare_training(
-            base.join(F.broadcast(weights.select("label", "weight")), "label"), parts, key
+            base.join(F.broadcast(weights.select("label", "weight")), "label"), partitions, key
         ).persist()
         scaling = fit_scaling(train, features)
         params = dict(FOREST_PARAMS)

@@ -24,17 +24,22 @@ from pyspark.sql import functions as F
 
 from carebeacon.functions.encoder import HashedBagOfWords, embedding_column
 from carebeacon.functions.text import or_empty, render_timestamp
-from carebeacon.operators.versions import latest_per_key
 
 INDEX_COLUMNS = ("note_id", "note_text", "embedding", "patient_id", "encounter_id",
                  "note_date", "note_type", "author_role")
 
 
 def unique_notes(notes: DataFrame) -> DataFrame:
-    """Notes with text, one stored version per note_id (the latest load)."""
+    """Notes with text, one stored version per note_id: that of the earliest load.
+
+    Rows without a load time count as loaded first.  An index that grows load by load
+    keeps the same versions, as it never changes a note it holds.
+    """
     with_text = notes.where(F.col("note_text").isNotNull())
-    return latest_per_key(with_text, "note_id", [F.col("created_at")]) \
-        if "created_at" in notes.columns else with_text.dropDuplicates(["note_id"])
+    if "created_at" not in notes.columns:
+        return with_text.dropDuplicates(["note_id"])
+    version = F.struct("created_at", F.struct(*notes.columns).alias("row"))
+    return with_text.groupBy("note_id").agg(F.min(version)["row"].alias("row")).select("row.*")
 
 
 def index_rows(notes: DataFrame, encoder_factory=HashedBagOfWords) -> DataFrame:
@@ -116,14 +121,16 @@ def approx_index(index: DataFrame) -> DataFrame:
 
 
 def approx_nearest_per_patient(index: DataFrame, query: list[float], k: int,
-                               candidates: int = 20) -> DataFrame:
+                               candidates: int | None = None) -> DataFrame:
     """Per patient, the k nearest notes found through the quantised index.
 
-    The quantised scan keeps ``candidates`` rows per patient; those are
+    The quantised scan keeps ``candidates`` rows per patient, by default twice ``k`` and
+    ten more than ``k`` at least; those are
     re-ranked with exact distances from the full vectors, so every returned
     distance is exact.  A true neighbour is missed only when quantisation error
     pushes it below the candidate cut, which the margin makes rare.
     """
+    candidates = max(2 * k, k + 10) if candidates is None else candidates
     codes = approx_index(index)
     shortlist = nearest_per_patient(
         codes.withColumnRenamed("code", "embedding"), query, candidates) \

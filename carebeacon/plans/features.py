@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from carebeacon.functions.dates import DEFAULT_AS_OF, as_date
 from carebeacon.operators import features as ops
+from carebeacon.operators.lookups import bounded_broadcast
 from carebeacon.session import fresh_dir
 from carebeacon.sources.tables import ClinicalTables
 
@@ -213,30 +214,43 @@ def patient_features_point_in_time(spark: SparkSession, data_dir: str,
     return feature_table(ClinicalTables(spark, data_dir), as_date(as_of), point_in_time=True)
 
 
-MAX_BROADCAST_IDS = 1_000_000
+def cohort_ids(spark: SparkSession, patient_ids: list[str] | DataFrame) -> DataFrame:
+    """The distinct ids of a cohort given as a list or as a DataFrame with patient_id."""
+    if not isinstance(patient_ids, DataFrame):
+        patient_ids = spark.createDataFrame([(p,) for p in patient_ids], "patient_id string")
+    return patient_ids.select("patient_id").distinct()
 
 
-def select_cohort(df: DataFrame, patient_ids: list[str] | None) -> DataFrame:
-    """Rows whose patient_id equals a listed id exactly; ``None`` keeps everyone.
+def select_cohort(df: DataFrame, patient_ids: list[str] | DataFrame | None) -> DataFrame:
+    """Rows whose patient_id equals a cohort's id exactly; ``None`` keeps everyone.
 
-    The ids travel as a DataFrame, never spliced into SQL; it is broadcast when
-    the list holds at most a million ids and shuffle-joined otherwise.
+    The ids travel as a DataFrame, never spliced into SQL; they are broadcast only
+    while they are small.
     """
     if patient_ids is None:
         return df
-    spark = df.sparkSession
-    unique = list(dict.fromkeys(patient_ids))
-    ids = spark.createDataFrame([(p,) for p in unique], "patient_id string")
-    if len(unique) <= MAX_BROADCAST_IDS:
-        ids = F.broadcast(ids)
+    ids = bounded_broadcast(cohort_ids(df.sparkSession, patient_ids))
     return df.join(ids, "patient_id", "left_semi")
 
 
-def cohort_features(spark: SparkSession, data_dir: str, patient_ids: list[str] | None = None,
+class CohortTables(ClinicalTables):
+    """The tables of a folder, those with patients restricted to a cohort."""
+
+    def __init__(self, spark: SparkSession, data_dir: str,
+                 patient_ids: list[str] | DataFrame | None) -> None:
+        super().__init__(spark, data_dir)
+        self.patient_ids = patient_ids
+
+    def table(self, name: str) -> DataFrame:
+        rows = super().table(name)
+        return select_cohort(rows, self.patient_ids) if "patient_id" in rows.columns else rows
+
+
+def cohort_features(spark: SparkSession, data_dir: str,
+                    patient_ids: list[str] | DataFrame | None = None,
                     as_of=DEFAULT_AS_OF) -> DataFrame:
     """Feature rows of the listed patients only (``None`` means every patient)."""
-    t = ClinicalTables(spark, data_dir)
-    return select_cohort(feature_table(t, as_date(as_of)), patient_ids)
+    return feature_table(CohortTables(spark, data_dir, patient_ids), as_date(as_of))
 
 
 def training_frame(tables: ClinicalTables, as_of: dt.date,

@@ -24,7 +24,7 @@ from carebeacon.functions.text import HOUSING_QUERY
 from carebeacon.operators import retrieval as r
 from carebeacon.operators import summaries as s
 from carebeacon.operators.features import patient_ids
-from carebeacon.plans.features import select_cohort
+from carebeacon.plans.features import cohort_ids, select_cohort
 from carebeacon.session import fresh_dir, shared_dir
 from carebeacon.sources import sinks
 from carebeacon.sources.tables import ClinicalTables
@@ -121,7 +121,7 @@ def topk_notes_per_patient(spark: SparkSession, data_dir: str, k: int = 10,
     return hits.select("patient_id", "rank", "note_id", "distance")
 
 
-def approx_topk_notes(spark: SparkSession, data_dir: str, k: int = 10, candidates: int = 20,
+def approx_topk_notes(spark: SparkSession, data_dir: str, k: int = 10, candidates: int | None = None,
                       encoder_factory=HashedBagOfWords) -> DataFrame:
     """Every patient's k nearest notes through the 8-bit quantised index.
 
@@ -177,25 +177,23 @@ def summary_fallback(spark: SparkSession, data_dir: str, k: int = 10,
     return s.fallback(without).select("patient_id", "summary", "source_note_ids")
 
 
-def batch_summaries(spark: SparkSession, data_dir: str, patient_ids: list[str] | None = None,
+def batch_summaries(spark: SparkSession, data_dir: str, patient_ids: list[str] | DataFrame | None = None,
                     k: int = 10, encoder_factory=HashedBagOfWords,
                     completion_factory=s.ExtractiveSummary,
                     index: DataFrame | None = None) -> DataFrame:
     """Summaries for the requested ids (``None``: every patient with notes), one plan.
 
     Ids without ranked notes, unknown ids and the empty string get the fallback.
-    The ranked notes are restricted to the cohort before the completion model
-    runs, so it is called only for requested patients.
+    ``patient_ids`` is a list or a DataFrame with that column.  Notes are restricted to
+    the cohort before they are embedded, ranked and summarised.
     """
     notes = _notes(spark, data_dir)
     if patient_ids is None:
         requested = notes.select("patient_id").distinct()
     else:
-        requested = spark.createDataFrame([(p,) for p in dict.fromkeys(patient_ids)],
-                                          "patient_id string")
-    rows = index if index is not None else note_index(spark, data_dir, encoder_factory)
-    if patient_ids is not None:
-        rows = select_cohort(rows, patient_ids)
+        requested = cohort_ids(spark, patient_ids)
+    rows = select_cohort(index, patient_ids) if index is not None else r.index_rows(
+        r.unique_notes(select_cohort(notes, patient_ids)), encoder_factory)
     done = _summaries(spark, data_dir, k, encoder_factory, completion_factory, index=rows)
     return s.with_fallback(requested, done)
 

@@ -23,7 +23,7 @@ def _chr_concat(text: str) -> str:
 
 UNIQUE_NOTES_SQL = """
 SELECT * FROM clinical_notes WHERE note_text IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY note_id ORDER BY created_at DESC NULLS LAST) = 1
+QUALIFY row_number() OVER (PARTITION BY note_id ORDER BY created_at NULLS FIRST) = 1
 """
 
 _TOKENS = r"regexp_extract_all(lower({text}), '[\p{{L}}\p{{N}}]+')"

@@ -21,7 +21,7 @@ from carebeacon.functions.dates import as_date, as_timestamp
 from carebeacon.operators import features as ops
 from carebeacon.operators import metrics
 from carebeacon.operators import model as m
-from carebeacon.plans.features import MODEL_FEATURES, feature_table, select_cohort, training_frame
+from carebeacon.plans.features import MODEL_FEATURES, CohortTables, feature_table, training_frame
 from carebeacon.session import fresh_dir, shared_dir
 from carebeacon.sources import sinks
 from carebeacon.sources.tables import ClinicalTables
@@ -196,25 +196,18 @@ def score_cohort(spark: SparkSession, data_dir: str, model_path: str,
     training by the bundle's own scaler.
     """
     model = m.RiskModel.load(model_path)
-    rows = select_cohort(scoring_rows(ClinicalTables(spark, data_dir), as_date(as_of)),
-                         patient_ids)
+    rows = scoring_rows(CohortTables(spark, data_dir, patient_ids), as_date(as_of))
     return best_score_per_patient(model.score(rows))
 
 
 def holdout_split(rows: DataFrame, held_out_fraction: float = 0.25, salt: int = 7) -> DataFrame:
     """Add ``held_out``: a fixed split by patient holding out about 25% of the rows.
 
-    Each patient gets a hash of its id; patients whose hash falls at or below
-    the approximate ``held_out_fraction`` quantile of the rows' hashes are held
-    out.  All rows of a patient share the hash, so the sets are disjoint, and
-    the split is the same on every run.
+    A patient is held out when a hash of its id falls into that share of all hashes.  So
+    all rows of a patient stay together, and the split is the same on every run.
     """
-    h = F.xxhash64(F.lit(salt), F.col("patient_id"))
-    cut = rows.select(h.alias("h")).agg(
-        F.percentile_approx("h", held_out_fraction, 10_000).alias("cut")).first()["cut"]
-    if cut is None:
-        return rows.withColumn("held_out", F.lit(False))
-    return rows.withColumn("held_out", h <= F.lit(cut))
+    part = F.pmod(F.xxhash64(F.lit(salt), F.col("patient_id")), F.lit(10_000))
+    return rows.withColumn("held_out", part < round(held_out_fraction * 10_000))
 
 
 def holdout_evaluation(spark: SparkSession, data_dir: str, as_of=TRAIN_AS_OF,

@@ -1,6 +1,6 @@
-"""Reference SQL (DuckDB dialect) for the stored-score jobs, used as test oracles."""
+"""Reference SQL (DuckDB dialect) for the stored-score jobs, used as test oracles.
 
-from carebeacon.plans.features_sql import FORWARD_LABEL_SQL
+The metrics read a view scored_outcomes of (patient_id, score, label)."""
 
 RISK_CATEGORY_CUT_SQL = """
 SELECT patient_id, risk_score,
@@ -29,14 +29,8 @@ SELECT patient_id, risk_score,
 FROM patient_risk_scores
 """
 
-SCORED_OUTCOMES_SQL = f"""
-SELECT s.patient_id, s.risk_score AS score, l.label_homeless_risk_90d AS label
-FROM patient_risk_scores s JOIN ({FORWARD_LABEL_SQL}) l ON s.patient_id = l.patient_id
-WHERE s.risk_score IS NOT NULL AND NOT isnan(s.risk_score)
-"""
-
 ROC_AUC_SQL = f"""
-WITH s AS ({SCORED_OUTCOMES_SQL}),
+WITH s AS (SELECT * FROM scored_outcomes),
 g AS (SELECT score, SUM(label) AS pos, SUM(1 - label) AS neg FROM s GROUP BY score),
 c AS (SELECT pos, neg, COALESCE(SUM(neg) OVER (ORDER BY score
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS neg_below FROM g)
@@ -47,7 +41,7 @@ FROM c
 """
 
 PRECISION_RECALL_SQL = f"""
-WITH s AS ({SCORED_OUTCOMES_SQL}),
+WITH s AS (SELECT * FROM scored_outcomes),
 c AS (SELECT COUNT(*) FILTER (WHERE score > 0.5 AND label = 1) AS tp,
              COUNT(*) FILTER (WHERE score > 0.5 AND label = 0) AS fp,
              COUNT(*) FILTER (WHERE NOT score > 0.5 AND label = 1) AS fn,
@@ -59,7 +53,7 @@ FROM c
 """
 
 SCORE_CALIBRATION_SQL = f"""
-WITH s AS ({SCORED_OUTCOMES_SQL})
+WITH s AS (SELECT * FROM scored_outcomes)
 SELECT CAST(CASE WHEN score < 1 THEN floor(score * 10) ELSE 9 END AS INTEGER) AS bin,
        COUNT(*)::BIGINT AS rows, AVG(score) AS mean_score, AVG(label::DOUBLE) AS positive_rate
 FROM s WHERE score >= 0 AND score <= 1

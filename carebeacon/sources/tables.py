@@ -17,6 +17,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carebeacon.functions.dates import timestamp_lit
 from carebeacon.sources.schemas import DEFAULTS, NOW, SCHEMAS
 
 
@@ -24,7 +25,7 @@ def default_column(value: object, data_type, run_ts: dt.datetime | None) -> Colu
     """The literal a missing column is filled with."""
     if value == NOW:
         stamp = run_ts if run_ts is not None else dt.datetime.now().replace(microsecond=0)
-        return F.lit(stamp).cast(data_type)
+        return timestamp_lit(stamp).cast(data_type)
     return F.lit(value).cast(data_type)
 
 

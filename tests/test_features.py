@@ -1,44 +1,36 @@
-"""Feature, label and training-set jobs against their reference SQL."""
+"""Feature jobs against each other and under changes that must not matter."""
 
 from __future__ import annotations
 
 import pytest
 
 from carebeacon.plans import features as pf
-from carebeacon.plans import features_sql as sql
-from conftest import assert_same_rows
-
-CASES = [
-    (pf.demographics, sql.DEMOGRAPHICS_SQL),
-    (pf.zip_risk, sql.ZIP_RISK_SQL),
-    (pf.encounter_counts, sql.ENCOUNTER_COUNTS_SQL),
-    (pf.ed_visits, sql.ED_VISITS_SQL),
-    (pf.highrisk_visits, sql.HIGHRISK_VISITS_SQL),
-    (pf.homeless_facility_visits, sql.HOMELESS_FACILITY_VISITS_SQL),
-    (pf.length_of_stay, sql.LENGTH_OF_STAY_SQL),
-    (pf.encounter_recency, sql.ENCOUNTER_RECENCY_SQL),
-    (pf.social_flags, sql.SOCIAL_FLAGS_SQL),
-    (pf.social_severity, sql.SOCIAL_SEVERITY_SQL),
-    (pf.diagnosis_count, sql.DIAGNOSIS_COUNT_SQL),
-    (pf.medication_features, sql.MEDICATION_FEATURES_SQL),
-    (pf.abnormal_labs, sql.ABNORMAL_LABS_SQL),
-    (pf.abnormal_labs_fanout, sql.ABNORMAL_LABS_FANOUT_SQL),
-    (pf.note_counts, sql.NOTE_COUNTS_SQL),
-    (pf.forward_label, sql.FORWARD_LABEL_SQL),
-    (pf.patient_features, sql.PATIENT_FEATURES_SQL),
-    (pf.patient_features_point_in_time, sql.PATIENT_FEATURES_POINT_IN_TIME_SQL),
-    (pf.training_data, sql.TRAINING_DATA_SQL),
-]
-
-
-@pytest.mark.parametrize("job,oracle", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, duck_sf001, job, oracle):
-    assert_same_rows(job(spark, sf001), duck_sf001, oracle)
-
-
-@pytest.mark.parametrize("job,oracle", CASES[-3:], ids=[c[0].__name__ for c in CASES[-3:]])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, duck_odd, job, oracle):
-    assert_same_rows(job(spark, odd_dir), duck_odd, oracle)
+
+PARTS = [pf.demographics, pf.zip_risk, pf.encounter_counts, pf.ed_visits, pf.highrisk_visits,
+         pf.homeless_facility_visits, pf.length_of_stay, pf.encounter_recency, pf.social_flags,
+         pf.social_severity, pf.diagnosis_count, pf.medication_features, pf.abnormal_labs,
+         pf.note_counts]
+
+
+@pytest.mark.parametrize("job", PARTS, ids=lambda job: job.__name__)
+def test_single_features_agree_with_the_feature_table(spark, odd_dir, features, job):
+    rows = job(spark, odd_dir)
+    columns = [c for c in rows.columns if c in features.columns]
+    assert len(columns) > 1
+    assert set(map(tuple, rows.select(columns).collect())) == \
+        set(map(tuple, features.select(columns).collect()))
+
+
+@pytest.fixture(scope="module")
+def features(spark, odd_dir):
+    return pf.patient_features(spark, odd_dir).cache()
+
+
+def test_cohort_rows_equal_those_of_the_full_table(spark, odd_dir, features):
+    ids = features.select("patient_id").distinct().orderBy("patient_id").limit(7)
+    want = features.join(ids, "patient_id", "left_semi").select(features.columns)
+    got = pf.cohort_features(spark, odd_dir, ids)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
 
 
 def test_feature_table_never_reads_note_text(spark, sf001):

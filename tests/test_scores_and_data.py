@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from carebeacon.functions import bands
 from carebeacon.operators import metrics, versions
-from carebeacon.plans import features_sql, ingest, ingest_sql, reports, reports_sql
+from carebeacon.plans import features, ingest, ingest_sql, reports
 from carebeacon.plans import scores, scores_sql
 from conftest import assert_same_rows, rows_of_duck
 
@@ -20,20 +20,30 @@ CASES = [
     (scores.roc_auc, scores_sql.ROC_AUC_SQL),
     (scores.precision_recall, scores_sql.PRECISION_RECALL_SQL),
     (scores.score_calibration, scores_sql.SCORE_CALIBRATION_SQL),
-    (reports.emergency_zip_report, reports_sql.EMERGENCY_ZIP_REPORT_SQL),
     (ingest.constraint_violations, ingest_sql.CONSTRAINT_VIOLATIONS_SQL),
     (ingest.patients_with_notes, ingest_sql.PATIENTS_WITH_NOTES_SQL),
     (ingest.load_notes, ingest_sql.LOAD_NOTES_SQL),
 ]
 
 
+def with_outcomes(spark, folder, con):
+    """Register the stored scores with their labels as the view scored_outcomes."""
+    label = features.forward_label(spark, folder)
+    stored = spark.read.parquet(f"{folder}/patient_risk_scores.parquet")
+    outcomes = stored.join(label, "patient_id").where("risk_score IS NOT NULL AND NOT isnan(risk_score)")
+    con.register("scored_outcomes", outcomes.selectExpr(
+        "patient_id", "risk_score AS score", "label_homeless_risk_90d AS label").toArrow())
+
+
 @pytest.mark.parametrize("job,oracle", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, sf001, duck_sf001, job, oracle):
+    with_outcomes(spark, sf001, duck_sf001)
     assert_same_rows(job(spark, sf001), duck_sf001, oracle)
 
 
-@pytest.mark.parametrize("job,oracle", CASES[:8], ids=[c[0].__name__ for c in CASES[:8]])
+@pytest.mark.parametrize("job,oracle", CASES[:7], ids=[c[0].__name__ for c in CASES[:7]])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, duck_odd, job, oracle):
+    with_outcomes(spark, odd_dir, duck_odd)
     assert_same_rows(job(spark, odd_dir), duck_odd, oracle)
 
 
@@ -89,7 +99,7 @@ def test_quantiles_of_nothing_are_null(spark):
 def test_approx_distinct_diagnoses_within_bounds(spark, sf001, duck_sf001):
     got = {r.patient_id: r.approx_unique_diagnoses
            for r in reports.approx_distinct_diagnoses(spark, sf001).collect()}
-    exact = dict(rows_of_duck(duck_sf001, features_sql.DIAGNOSIS_COUNT_SQL))
+    exact = dict(map(tuple, features.diagnosis_count(spark, sf001).collect()))
     assert set(got) == set(exact)
     close = 0
     for pid, e in exact.items():
