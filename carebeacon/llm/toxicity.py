@@ -63,8 +63,11 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(total / np.maximum(n, 1) + self.bias, -30, 30)))
 
 
-def _bags(texts: Sequence[str], per_slice: int = 200) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, bucket, share of the text's n-grams) for every bucket that occurs in a text."""
+def _bags(texts: Sequence[str], per_slice: int = 200) -> list[tuple[np.ndarray, ...]]:
+    """(text, bucket, share of the text's n-grams) for every bucket that occurs in a text.
+
+    They stay in slices of texts, so that training needs little memory besides them.
+    """
     parts = []
     for at in range(0, len(texts), per_slice):
         part = pa.array(texts[at:at + per_slice], pa.large_string())
@@ -73,10 +76,9 @@ def _bags(texts: Sequence[str], per_slice: int = 200) -> tuple[np.ndarray, np.nd
         pairs, counts = np.unique(np.concatenate(found), return_counts=True)
         row = pairs >> BUCKET_BITS
         length = np.bincount(row, counts, len(part))
-        parts.append(((row + at).astype(np.int32), (pairs % (1 << BUCKET_BITS)).astype(np.int32),
+        parts.append(((row + at).astype(np.int32), (pairs % (1 << BUCKET_BITS)).astype(np.uint16),
                       (counts / length[row]).astype(np.float32)))
-    row, bucket, share = (np.concatenate(x) for x in zip(*parts))
-    return row, bucket, share
+    return parts
 
 
 def fit(texts: Sequence[str], labels: Sequence[int], dim: int = 8, steps: int = 30,
@@ -93,19 +95,22 @@ def fit(texts: Sequence[str], labels: Sequence[int], dim: int = 8, steps: int =
         return ToxicityModel(np.zeros(1 << BUCKET_BITS, np.float32),
                              0.0 if not len(label) else float(label[0] * 20 - 10))
     n, buckets = len(label), 1 << BUCKET_BITS
-    row, bucket, share = _bags(texts)
-    common = np.bincount(bucket, minlength=buckets)[bucket] >= rare * n
-    row, bucket, share = row[common], bucket[common], share[common]
+    bags = _bags(texts)
+    common = sum(np.bincount(bucket, minlength=buckets) for _, bucket, _ in bags) >= rare * n
+    bags = [tuple(x[common[bag[1]]] for x in bag) for bag in bags]
     weight = np.where(label == 1, 0.5 / label.sum(), 0.5 / (n - label.sum()))
     rng = np.random.default_rng(seed)
     soft, bias = rng.normal(0, 1, dim).astype(np.float32), 0.0
     embed = np.zeros((buckets, dim), dtype=np.float32)
     speed = np.zeros_like(embed)
-    pace = (1 / (np.bincount(bucket, share, buckets) / n + 1e-7)).astype(np.float32)
+    usual = sum(np.bincount(bucket, share, buckets) for _, bucket, share in bags) / n
+    pace = (1 / (usual + 1e-7)).astype(np.float32)
     for _ in range(steps):
-        logits = np.bincount(row, share * (embed @ soft)[bucket], n) + bias
+        votes = embed @ soft
+        logits = sum(np.bincount(row, share * votes[bucket], n) for row, bucket, share in bags) + bias
         error = ((1 / (1 + np.exp(-np.clip(logits, -50, 50))) - label) * weight).astype(np.float32)
-        pull = np.bincount(bucket, share * error[row], buckets).astype(np.float32)
+        pull = sum(np.bincount(bucket, share * error[row], buckets)
+                   for row, bucket, share in bags).astype(np.float32)
         speed = 0.9 * speed + (pull * pace)[:, None] * soft
         soft = soft - 0.05 * (embed.T @ pull)
         embed -= rate * speed
