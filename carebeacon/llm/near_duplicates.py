@@ -9,8 +9,12 @@ their weighted Jaccard similarity, the overlap of the multisets over their union
 
 Signatures are cut into bands.  Documents that share a band are compared, shingle by
 shingle, with the one among them that shares most bands with others: in a group of edited
-copies that is the original or close to it.  Those that turn out too different are compared
-among themselves in the next round, with four times as many leaders, until none are left.
+copies that is the original or close to it.  Those that turn out too different lead the next
+rounds, four times as many in each, until none are left.  As one minus the similarity is a
+metric, two documents can only be near copies if they are about equally like the first leader.
+Nor can they be if too few of their shingles fall into the same bins of a hash.  And two that
+are linked to the same partner are in one class already.  These rules lose no class
+and spare most of the comparisons.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carebeacon.llm.components import connected_components
@@ -30,6 +34,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 32
 ROWS = 7
+ARRIVALS = 1 << 14
+BINS = 48
+PARTNER = "struct<company:bigint,node:binary>"
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -67,39 +74,49 @@ def signatures(owner: np.ndarray, items: np.ndarray, counts: np.ndarray, texts:
     seed = mix(items[rows] + step.astype(np.uint64) * _GOLDEN)
     doc, most = owner[rows], counts[rows]
 
-    until = size * (np.log(size) + 5) / np.maximum(weight, 1)
+    until = size * (np.log(size) + 2) / np.maximum(weight, 1)
     time = np.zeros(len(rows))
     todo = np.arange(len(rows))
     draw = np.zeros(len(rows), dtype=np.uint64)
     while len(todo):
         live = todo
         while len(live):
-            draw[live] += np.uint64(1)
-            h = mix(seed[live] + draw[live] * _GOLDEN)
-            time[live] -= np.log(((h >> np.uint64(11)) + 0.5) / 2.0 ** 53) / width[live]
+            # Short texts need many arrivals of few shingles, so draw several at a time.
+            ahead = max(1, ARRIVALS // len(live))
+            steps = draw[live][:, None] + np.arange(1, ahead + 1, dtype=np.uint64)
+            h = mix(seed[live][:, None] + steps * _GOLDEN)
+            gaps = np.empty((len(live), ahead + 1))
+            gaps[:, 0] = time[live]
+            gaps[:, 1:] = np.log(((h >> np.uint64(11)) + 0.5) / 2.0 ** 53) / -width[live][:, None]
+            times = np.cumsum(gaps, axis=1)[:, 1:]
             again = mix(h + _GOLDEN)
-            place = low[live] + ((again >> np.uint64(32)) % width[live].astype(np.uint64)).astype(np.int64)
-            component = ((again & np.uint64(0xFFFFFFFF)) % np.uint64(size)).astype(np.int64)
-            hit = place < most[live]
-            np.minimum.at(first, doc[live[hit]] * size + component[hit], time[live[hit]])
-            live = live[time[live] <= until[doc[live]]]
+            place = (again >> np.uint64(32)) * width[live].astype(np.uint64)[:, None] >> np.uint64(32)
+            component = ((again & np.uint64(0xFFFFFFFF)) * np.uint64(size) >> np.uint64(32)).astype(np.int64)
+            hit = low[live][:, None] + place.astype(np.int64) < most[live][:, None]
+            np.minimum.at(first, (doc[live][:, None] * size + component)[hit], times[hit])
+            draw[live], time[live] = steps[:, -1], times[:, -1]
+            live = live[times[:, -1] <= until[doc[live]]]
         worst = first.reshape(texts, size).max(axis=1)
         late = (worst > until) & (weight > 0)
-        until[late] *= 2
+        until[late] *= 1.5
         todo = todo[late[doc[todo]]]
     first[np.repeat(weight == 0, size)] = np.nan
     return first.reshape(texts, size)
 
 
-def band_keys(texts: pa.Array, bands: int = BANDS, rows: int = ROWS) -> list[np.ndarray | None]:
-    """One key per band for every text, None for a text without words."""
+def band_keys(texts: pa.Array, bands: int = BANDS,
+              rows: int = ROWS) -> tuple[list[np.ndarray | None], np.ndarray]:
+    """One key per band for every text, None for a text without words, and its profile: the
+    number of its shingles that fall into each of ``BINS`` bins."""
     owner, items, counts = shingles(texts)
+    bins = owner * BINS + (items % np.uint64(BINS)).astype(np.int64)
+    profiles = np.bincount(bins, counts, len(texts) * BINS).astype(np.int32).reshape(-1, BINS)
     marks = signatures(owner, items, counts, len(texts), bands * rows)
     words = marks.view(np.uint64).reshape(len(texts), bands, rows)
     keys = np.broadcast_to(np.arange(bands, dtype=np.uint64), (len(texts), bands)).copy()
     for r in range(rows):
         keys = mix(keys * _GOLDEN + words[:, :, r])
-    return [None if np.isnan(m[0]) else k for m, k in zip(marks, keys.view(np.int64))]
+    return [None if np.isnan(m[0]) else k for m, k in zip(marks, keys.view(np.int64))], profiles
 
 
 def weighted_jaccard(a: pa.Array, b: pa.Array) -> np.ndarray:
@@ -117,8 +134,10 @@ def weighted_jaccard(a: pa.Array, b: pa.Array) -> np.ndarray:
 
 def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        keys = pa.array(band_keys(batch.column("text")), pa.list_(pa.int64()))
-        yield pa.RecordBatch.from_arrays([batch.column("node"), keys], ["node", "keys"])
+        keys, profiles = band_keys(batch.column("text"))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("node"), pa.array(keys, pa.list_(pa.int64())),
+             pa.array(list(profiles), pa.list_(pa.int32()))], ["node", "keys", "profile"])
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,40 +147,63 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [batch.column("a"), batch.column("b"), pa.array(alike)], ["a", "b", "similarity"])
 
 
+def most_alike(a: str, b: str) -> Column:
+    """The highest similarity that two texts with these profiles can have."""
+    def total(counts: Column) -> Column:
+        return F.aggregate(counts, F.lit(0), lambda x, y: x + y)
+
+    both = total(F.zip_with(a, b, lambda x, y: F.least(x, y)))
+    return both / (total(F.col(a)) + total(F.col(b)) - both)
+
+
 def similar_pairs(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Links (a, b) between the distinct texts, rows of (node, text), that are near copies.
 
     Members of one group are linked by way of common partners, not pair by pair.
     """
-    banded = written(texts.mapInArrow(_banded, "node binary, keys array<bigint>"), "bands")
+    banded = written(texts.mapInArrow(_banded, "node binary, keys array<bigint>, profile array<int>"), "bands")
     members = banded.select("node", F.explode("keys").alias("bucket")).distinct()
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = written(members.join(shared, "bucket"), "buckets")
     company = members.groupBy("node").agg(F.sum("size").alias("company"))
-    members = members.join(company, "node").select("node", "bucket", "company")
+    profiles = banded.groupBy("node").agg(F.first("profile").alias("profile"))
+    members = members.join(company.join(profiles, "node"), "node").select(
+        "node", "bucket", "company", "profile", F.lit(0.0).alias("likeness"),
+        F.struct("company", "node").cast(PARTNER).alias("partner"))
+    used = written(texts.join(company, "node", "left_semi").dropDuplicates(["node"]), "texts")
     links, heads_per_bucket = None, 1
-    while True:
+    while members.limit(1).count():
         best = Window.partitionBy("bucket").orderBy(F.desc("company"), F.desc("node"))
         heads = members.withColumn("rank", F.row_number().over(best)).where(
             F.col("rank") <= heads_per_bucket).select(
-            "bucket", F.col("node").alias("a"), F.col("company").alias("a_company"))
-        compared = written(members.join(heads, "bucket").where(
-            F.struct("company", "node") < F.struct("a_company", "a")).select(
-            "bucket", "a", F.col("node").alias("b")), "compared")
-        pairs = written(compared.select("a", "b").distinct(), "pairs")
-        if not pairs.limit(1).count():
-            return links
-        wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        used = written(texts.join(wanted, "node", "left_semi").dropDuplicates(["node"]), "texts")
-        sides = pairs.join(used.withColumnsRenamed({"node": "b", "text": "other"}), "b").join(
+            "bucket", F.col("node").alias("a"), F.col("company").alias("a_company"),
+            F.col("likeness").alias("a_likeness"), F.col("profile").alias("a_profile"),
+            F.col("partner").alias("a_partner"))
+        to_compare = F.struct("company", "node") < F.struct("a_company", "a")
+        if links is not None:
+            to_compare &= F.col("partner") != F.col("a_partner")
+            to_compare &= F.abs(F.col("likeness") - F.col("a_likeness")) <= 1 - similarity + 1e-9
+            to_compare &= most_alike("profile", "a_profile") >= similarity - 1e-9
+        compared = written(members.join(heads, "bucket").where(to_compare).select(
+            "bucket", "a", F.col("node").alias("b"), F.struct("a_company", "a").alias("leader")), "compared")
+        sides = compared.select("a", "b").distinct().join(
+            used.withColumnsRenamed({"node": "b", "text": "other"}), "b").join(
             used.withColumnRenamed("node", "a"), "a").select("a", "b", "text", "other")
-        found = written(sides.mapInArrow(_compared, "a binary, b binary, similarity double").where(
-            F.col("similarity") >= similarity).select("a", "b"), "links")
+        scored = written(sides.mapInArrow(_compared, "a binary, b binary, similarity double"), "scored")
+        found = scored.where(F.col("similarity") >= similarity).select("a", "b")
+        likeness = F.col("likest" if links is None else "likeness")
         links = found if links is None else links.union(found)
-        settled = compared.join(found, ["a", "b"]).select("bucket", F.col("b").alias("node")).union(
-            heads.select("bucket", "a"))
-        members = written(members.join(settled, ["bucket", "node"], "left_anti"), "buckets")
+        likest = compared.join(scored, ["a", "b"]).groupBy("bucket", F.col("b").alias("node")).agg(
+            F.max("similarity").alias("likest"))
+        partners = compared.join(found, ["a", "b"]).groupBy(F.col("b").alias("node")).agg(
+            F.max("leader").alias("leader"))
+        rest = members.join(heads.select("bucket", F.col("a").alias("node")), ["bucket", "node"], "left_anti")
+        members = written(rest.join(likest, ["bucket", "node"], "left").where(
+            F.coalesce("likest", F.lit(0.0)) < similarity).join(partners, "node", "left").select(
+            "node", "bucket", "company", "profile", likeness.alias("likeness"),
+            F.greatest("partner", F.col("leader").cast(PARTNER)).alias("partner")), "buckets")
         heads_per_bucket *= 4
+    return links
 
 
 def near_duplicate_classes(docs: DataFrame, text: str = "text",
