@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -58,3 +60,67 @@ def approx_distinct_diagnoses(spark: SparkSession, data_dir: str, as_of=DEFAULT_
     est = sketches.select("patient_id",
                           F.hll_sketch_estimate("sketch").alias("approx_unique_diagnoses"))
     return ops.for_every_patient(t.patients, est, ("approx_unique_diagnoses",))
+
+
+def same_day_share(patients: DataFrame, encounters: DataFrame, facility_rules: DataFrame,
+                   as_of: dt.date) -> DataFrame:
+    """One row: patients with a positive label, and how many owe it to the day ``as_of`` alone.
+
+    Look-backs without an upper bound also count that day's visits, so for these patients
+    the features already hold what the label should predict.
+    """
+    def positives(horizon_days: int, first: dt.date) -> DataFrame:
+        return ops.forward_label(patients, encounters, facility_rules, first, horizon_days).where(
+            "label_homeless_risk_90d = 1").select("patient_id").distinct()
+
+    later = positives(89, as_of + dt.timedelta(days=1)).withColumn("later", F.lit(1))
+    counted = positives(90, as_of).join(later, "patient_id", "left").agg(
+        F.count(F.lit(1)).alias("positives"),
+        F.count_if(F.col("later").isNull()).alias("same_day_only"))
+    return counted.select(date_lit(as_of).alias("as_of"), "positives", "same_day_only",
+                          F.try_divide(F.col("same_day_only"), F.col("positives")).alias("same_day_share"))
+
+
+def label_same_day_share(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Share of positive labels that rest only on visits on the reporting date itself."""
+    t = ClinicalTables(spark, data_dir)
+    return same_day_share(t.patients, t.encounters, t.facility_rules, as_date(as_of))
+
+
+def compare_score_runs(scores: DataFrame) -> DataFrame:
+    """Each scoring run in ``scores`` with its mean, and its change since the run before.
+
+    A run is a prediction time and model version.  A patient's score in a run is the highest
+    one from 0 to 1; other scores don't count.  The first run has no changes.
+    """
+    run = ["prediction_date", "model_version"]
+    rows = scores.dropna(subset=run)
+    runs = rows.select(*run).distinct().select(
+        F.struct(*run).alias("run"), F.lag(F.struct(*run)).over(Window.orderBy(*run)).alias("previous"))
+    scored = rows.where(F.col("risk_score").between(0, 1)).groupBy(
+        F.struct(*run).alias("run"), "patient_id").agg(F.max("risk_score").alias("score"))
+    old = scored.select(F.col("run").alias("previous"), "patient_id", F.col("score").alias("old"))
+
+    def level(score: str):
+        return (F.col(score) > 0.3).cast("int") + (F.col(score) > 0.7).cast("int")
+
+    def since(value):
+        return F.when(F.col("previous").isNotNull(), value)
+
+    both = runs.join(scored, "run", "left").join(old, ["previous", "patient_id"], "left")
+    return both.groupBy("run", "previous").agg(
+        F.count("score").alias("patients"), F.avg("score").alias("mean_score"),
+        F.avg((F.col("score") > 0.7).cast("int")).alias("high_risk_share"),
+        F.count("old").alias("compared"), F.count_if(level("score") > level("old")).alias("moved_up"),
+        F.count_if(level("score") < level("old")).alias("moved_down"),
+        F.avg(F.col("score") - F.col("old")).alias("mean_change")).select(
+        "run.*", "patients", "mean_score", "high_risk_share",
+        *(since(F.col(c)).alias(c) for c in ("compared", "moved_up", "moved_down", "mean_change")))
+
+
+def score_run_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored scoring run, current and archived, compared with the run before it."""
+    columns = ["patient_id", "risk_score", "prediction_date", "model_version"]
+    current, archived = (spark.read.parquet(f"{data_dir}/{name}.parquet").select(*columns)
+                         for name in ("patient_risk_scores", "patient_risk_scores_archive"))
+    return compare_score_runs(current.union(archived))
