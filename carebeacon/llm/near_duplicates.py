@@ -15,6 +15,9 @@ metric, two documents can only be near copies if they are about equally like the
 Nor can they be if too few of their shingles fall into the same bins of a hash.  And two that
 are linked to the same partner are in one class already.  These rules lose no class
 and spare most of the comparisons.
+
+Known limit: a document that is a near copy only of one already linked to a leader, and of no
+leader itself, can stay apart, as settled documents are not compared again.
 """
 
 from __future__ import annotations
