@@ -8,7 +8,8 @@ contain the same such start at the same place, so no repeat is lost.
    with the arrays of earlier batches to find starts that occur again; arrays of equal
    size are then merged into one, so there are never more than a logarithm of them.
 2. Around a start that occurs again, the text of all 200-byte windows that contain it is
-   compared.  Equal surroundings are counted before they are compared with others.
+   compared.  Equal surroundings are counted before they are compared with others.  If
+   too many share a start for one task, hashes of their windows are counted instead.
 3. What the repeated windows cover is cut out.
 """
 
@@ -124,19 +125,21 @@ def covered(begin: np.ndarray) -> list[dict[str, int]]:
     return [{"start": int(a), "end": int(b) + PASSAGE} for a, b in zip(begin[first], begin[last])]
 
 
+def windows_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All passages of ``texts``: which text each is in, where it begins, and its hash."""
+    data, offsets = utf8(texts)
+    counts = np.diff(offsets) - PASSAGE + 1
+    owner = np.repeat(np.arange(len(counts)), counts)
+    place = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+    return owner, place, RollingHash(data).windows(PASSAGE)[offsets[owner] + place]
+
+
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare all surroundings of each start, which come one after another."""
     def compare(group: pa.Table) -> pa.RecordBatch:
         column = {n: group[n].combine_chunks() for n in group.column_names}
-        start, n, part, parts = (column[c].to_numpy() for c in ("start", "n", "part", "parts"))
-        data, offsets = utf8(column["text"])
-        windows = RollingHash(data).windows(PASSAGE)
-        counts = np.diff(offsets) - PASSAGE + 1
-        owner = np.repeat(np.arange(len(start)), counts)
-        place = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-        text = windows[offsets[owner] + place]
-        mine = text % parts[owner].astype(np.uint64) == part[owner].astype(np.uint64)
-        owner, place, text = owner[mine], place[mine], text[mine]
+        start, n = column["start"].to_numpy(), column["n"].to_numpy()
+        owner, place, text = windows_of(column["text"])
         key = mix(text + start[owner].view(np.uint64))
         _, which, times = np.unique(key, return_inverse=True, return_counts=True)
         again = (times[which] > 1) | (n[owner] > 1)
@@ -150,8 +153,8 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         table = pa.Table.from_batches([batch])
         table = table if rest is None else pa.concat_tables([rest, table])
-        start, part = (table[c].to_numpy() for c in ("start", "part"))
-        last = np.flatnonzero((start != start[-1]) | (part != part[-1]))
+        start = table["start"].to_numpy()
+        last = np.flatnonzero(start != start[-1])
         whole = int(last[-1]) + 1 if len(last) else 0
         if whole:
             yield compare(table.slice(0, whole))
@@ -160,6 +163,47 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield compare(rest)
 
 
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each passage in the surroundings of a start."""
+    for batch in text_slices(batches):
+        owner, place, text = windows_of(batch.column("text"))
+        own = batch.select(["start", "content", "n"]).take(pa.array(owner))
+        yield pa.RecordBatch.from_arrays(
+            [*own.columns, pa.array(place), pa.array(text.view(np.int64))],
+            ["start", "content", "n", "place", "window"])
+
+
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn the places of repeated passages into the spans they cover."""
+    for batch in batches:
+        spans = [covered(np.sort(p.values.to_numpy())) for p in batch.column("places")]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("start"), batch.column("content"), pa.array(spans, _SPANS)],
+            ["start", "content", "spans"])
+
+
+def compared(variants: DataFrame) -> DataFrame:
+    """(start, content, spans): what repeats in ``variants``, the distinct surroundings of starts.
+
+    The text of at most ``GROUP`` surroundings of a start meets in one task.  Where there is
+    more, each passage is a row of its own and only hashes are counted and joined.
+    """
+    result = "start bigint, content bigint, spans array<struct<start:bigint,end:bigint>>"
+    # A run of equal bytes can have surroundings far longer than the usual two passages.
+    size = F.greatest(F.count(F.lit(1)), F.sum(F.octet_length("text")) / (2 * PASSAGE))
+    crowded = F.broadcast(variants.groupBy("start").agg(size.alias("size")).where(
+        F.col("size") > GROUP).select("start"))
+    few = variants.join(crowded, "start", "left_anti").repartition("start").sortWithinPartitions(
+        "start").mapInArrow(_repeats, result)
+    windows = variants.join(crowded, "start", "left_semi").mapInArrow(
+        _windows, "start bigint, content bigint, n bigint, place bigint, window bigint")
+    again = written(windows.groupBy("window").agg(F.sum("n").alias("n")).where("n > 1").select(
+        "window"), "windows")
+    many = windows.join(again, "window").groupBy("start", "content").agg(
+        F.collect_list("place").alias("places")).mapInArrow(_joined, result)
+    return few.union(many)
+
+
 def repeated_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     """(node, spans): by text key, the byte spans covered by passages that occur again."""
     texts = docs.select(text_key(text).alias("node"), text_or_empty(text).alias("text")).where(
@@ -179,14 +223,8 @@ def repeated_spans(docs: DataFrame, text: str = "text") -> DataFrame:
         _surroundings, "node binary, place bigint, start bigint, content bigint, text binary"), "around")
     variants = written(around.groupBy("start", "content").agg(
         F.count(F.lit(1)).alias("n"), F.max("text").alias("text")), "variants")
-    crowded = variants.groupBy("start").agg(F.ceil(F.count(F.lit(1)) / GROUP).alias("parts")).where(
-        "parts > 1")
-    dealt = variants.join(crowded, "start", "left").fillna(1, ["parts"]).withColumn(
-        "part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-    compared = dealt.repartition("start", "part").sortWithinPartitions("start", "part").mapInArrow(
-        _repeats, "start bigint, content bigint, spans array<struct<start:bigint,end:bigint>>")
     places = around.select("node", "place", "start", "content").distinct()
-    found = places.join(compared.where(F.size("spans") > 0), ["start", "content"])
+    found = places.join(compared(variants).where(F.size("spans") > 0), ["start", "content"])
     moved = F.transform("spans", lambda s: F.struct(
         (s["start"] + F.col("place")).alias("start"), (s["end"] + F.col("place")).alias("end")))
     return found.groupBy("node").agg(F.flatten(F.collect_list(moved)).alias("spans"))
