@@ -6,8 +6,8 @@ rest of the target is drawn from the start of its order, to the word.  How many
 a source's blocks each output shard receives comes from a splitting tree: the
 shards are halved again and again, and at every node the left half draws its exact
 number of blocks from all sources without replacement (a multivariate
-hypergeometric draw).  Shards then own disjoint runs of a source's blocks and are
-shuffled on their own by the column ``position``.
+hypergeometric draw).  Shards then own disjoint runs of a source's blocks, and the mixed
+corpus holds them one after another, each shuffled on its own by ``position``.
 """
 
 from __future__ import annotations
@@ -202,20 +202,35 @@ def first_words(text: Column, n: Column) -> Column:
     return F.left(text, F.length(text) - F.length(rest))
 
 
-def mix_documents(docs: DataFrame, whole: bool = False, text: str = "text", **options) -> DataFrame:
-    """The mixed corpus: the rows of ``docs``, each as often as the mix takes it.
+def in_shard_order(taken: DataFrame, shards: int) -> DataFrame:
+    """Put rows with a ``copy`` in order of shard and position.
+
+    A shard fills partitions of its own, several if the session has more than shards.
+    Positions are evenly spread, so equal ranges of them have about equally many rows.
+    """
+    parts = max(int(taken.sparkSession.conf.get("spark.sql.shuffle.partitions")) // shards, 1)
+    part = F.floor((F.col("copy.position") / F.lit(2.0 ** 64) + 0.5) * parts)
+    place = F.col("copy.shard") * parts + F.least(part, F.lit(parts - 1))
+    return taken.repartitionById(shards * parts, place.cast("int")).sortWithinPartitions("copy.position")
+
+
+def mix_documents(docs: DataFrame, whole: bool = False, text: str = "text", shards: int = 16,
+                  **options) -> DataFrame:
+    """The mixed corpus, shard by shard: the rows of ``docs``, each as often as the mix takes it.
 
     A document taken in part has its text cut after the last word taken; with ``whole`` it
     stays complete if at least half of it is taken and is left out otherwise.
     """
-    planned = plan_mix(docs.withColumn("__own", F.struct(*docs.columns)), text=text, **options)
+    planned = plan_mix(docs.withColumn("__own", F.struct(*docs.columns)), text=text, shards=shards,
+                       **options)
     taken = planned.select("__own", "size", F.explode("copies").alias("copy"))
     words = F.col("copy.words")
     if whole:
-        return taken.where(2 * words >= F.col("size")).select("__own.*")
+        return in_shard_order(taken.where(2 * words >= F.col("size")), shards).select("__own.*")
     own = F.col("__own")
     cut = F.when(words < F.col("size"), first_words(own[text], words)).otherwise(own[text])
-    return taken.select(*[cut.alias(c) if c == text else own[c].alias(c) for c in docs.columns])
+    return in_shard_order(taken, shards).select(
+        *[cut.alias(c) if c == text else own[c].alias(c) for c in docs.columns])
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
