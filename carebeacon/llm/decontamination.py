@@ -3,8 +3,9 @@
 The benchmark's word windows are hashed into a set that every task receives;
 tasks slide over the words of whole documents, look each window up and compare
 the words themselves before a hit counts.  The set's size is bounded: a benchmark
-with more windows is scanned in several passes, each with a part of the set, and
-the findings of all passes are combined.
+with more windows is scanned in several passes, each with a part of the set.  The
+findings of a pass are written before the next one starts, so that tasks hold one part
+at a time.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carebeacon.llm.tables import written
 from carebeacon.llm.words import IS_WORD, LOWER, Words, hash_words, text_slices, utf8
 
 WINDOW_WORDS = 10
@@ -128,13 +130,12 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     none = F.from_json(F.lit("{}"), FINDINGS)
     docs = docs.withColumns({n: none[n] for n in ("n_words", "hits", "items")})
     owners: dict[tuple[bytes, ...], set[str]] = {}
-    scanned = False
     for row in benchmark.select(F.col(item).cast("string"), "text").distinct().toLocalIterator():
+        if len(owners) >= windows_per_pass:
+            docs, owners = written(_scan(docs, owners, text), "benchmark-pass"), {}
         for w in item_windows(row[1], window):
             owners.setdefault(w, set()).add(row[0] or "")
-        if len(owners) >= windows_per_pass:
-            docs, owners, scanned = _scan(docs, owners, text), {}, True
-    return _scan(docs, owners, text) if owners or not scanned else docs
+    return _scan(docs, owners, text)
 
 
 def hit_words(hits: str = "hits") -> Column:
