@@ -5,6 +5,10 @@ run is hashed, and every window of twelve consecutive hashes contributes its sma
 rightmost one on a tie.  Two texts that share sixteen pieces in a row therefore share a
 selected hash, while most of what is stored is one hash per six pieces or so.
 
+Where 24 or more characters follow without white space, as in Chinese or in encoded data, a
+piece starts at every character.  A shared passage of 39 such characters therefore has
+sixteen pieces in common wherever it stands.
+
 A selected hash is a single 64-bit number: the upper 40 bits are the hash and the lower 24
 the position of its run, counted in pieces.
 """
@@ -14,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PIECE = r"[^\s]{1,8}"
+PIECE = r"(?=(\S{1,8}))(?:\S{1,8}+(?!\S{16})|\S)"
 RUN = 5
 WINDOW = 12
 PLACE_BITS = 24
@@ -27,7 +31,7 @@ def fingerprint(text: Column) -> Column:
     A text with fewer than five pieces is one run, one with fewer than twelve runs one
     window.  Equal texts have equal fingerprints; a null text counts as the empty one.
     """
-    pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PIECE), F.lit(0))
+    pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PIECE), F.lit(1))
 
     def runs(hashes: Column) -> Column:
         last = F.greatest(F.size(hashes) - RUN, F.lit(0))
