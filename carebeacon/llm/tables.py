@@ -34,6 +34,18 @@ def unit_interval(hashed: Column) -> Column:
     return (F.shiftrightunsigned(hashed, 11) + F.lit(0.5)) / F.lit(float(2 ** 53))
 
 
+def spread_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner",
+                ways: int = 16) -> DataFrame:
+    """Join on ``keys``, where a key may have very many rows in ``many`` but one in ``few``.
+
+    The rows of a key are spread over ``ways`` tasks by all their values, each of which gets
+    the key's row of ``few``.
+    """
+    spread = many.withColumn("__way", F.pmod(F.xxhash64(*many.columns), F.lit(ways)).cast("int"))
+    every = few.withColumn("__way", F.explode(F.sequence(F.lit(0), F.lit(ways - 1))))
+    return spread.join(every, [*keys, "__way"], how).drop("__way")
+
+
 def number_rows(df: DataFrame, group: str, order: Sequence[str], name: str,
                 bins: int = 256) -> DataFrame:
     """Number the rows of each ``group`` from 0 without gaps, in column ``name``.
