@@ -143,7 +143,7 @@ class RiskModel:
         return df.select("feature", "importance", F.row_number().over(order).alias("rank"))
 
     def save(self, path: str) -> str:
-        self.pipeline.write().overwrite().save(path)
+        self.pipeline.write().save(path)
         return path
 
     @classmethod

@@ -190,8 +190,8 @@ def forward_label(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> Da
 # --------------------------------------------------------------------------- tables
 
 def write_feature_table(features: DataFrame, path: str) -> str:
-    """Write (replace) a feature table for one reporting date."""
-    features.write.mode("overwrite").parquet(path)
+    """Write a feature table for one reporting date to ``path``, which must not exist yet."""
+    features.write.parquet(path)
     return path
 
 

@@ -24,8 +24,9 @@ def ingest_table(spark: SparkSession, source: str, table: str, output_dir: str,
                  run_ts: dt.datetime) -> tuple[int, int, int, int]:
     """Type one raw table, quarantine NOT NULL breaks, drop exact repeats, write it.
 
-    Writes ``<output_dir>/tables/<table>`` and ``<output_dir>/quarantine/<table>``
-    (both replaced, so a rerun writes the same tables).  Returns
+    Writes ``<output_dir>/tables/<table>`` and ``<output_dir>/quarantine/<table>``,
+    which must not exist yet: a run that was stopped is started again with another
+    folder, and nothing is overwritten.  Returns
     (rows_read, rows_quarantined, repeats_dropped, rows_written).
     """
     raw = spark.read.parquet(source)
@@ -35,8 +36,8 @@ def ingest_table(spark: SparkSession, source: str, table: str, output_dir: str,
         complete = complete & F.col(c).isNotNull()
     q_path = f"{output_dir}/quarantine/{table}"
     t_path = f"{output_dir}/tables/{table}"
-    typed.where(~complete).write.mode("overwrite").parquet(q_path)
-    typed.where(complete).dropDuplicates().write.mode("overwrite").parquet(t_path)
+    typed.where(~complete).write.parquet(q_path)
+    typed.where(complete).dropDuplicates().write.parquet(t_path)
     rows_read = raw.count()
     quarantined = spark.read.parquet(q_path).count()
     written = spark.read.parquet(t_path).count()

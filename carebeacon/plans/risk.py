@@ -176,9 +176,9 @@ def train_and_score_risk(spark: SparkSession, data_dir: str, train_as_of=TRAIN_A
     spark.createDataFrame(
         [(auc, int(summary["n"]), len(model.features), summary["r"])],
         "auc_score_in_sample double, n_samples bigint, n_features int, positive_rate double",
-    ).write.mode("overwrite").parquet(f"{out}/training_metrics")
+    ).write.parquet(f"{out}/training_metrics")
     top = model.importances(spark).where(F.col("rank") <= 10)
-    top.write.mode("overwrite").parquet(f"{out}/feature_importance")
+    top.write.parquet(f"{out}/feature_importance")
     log.info("trained risk model: in-sample AUC %s on %s rows", auc, summary["n"])
     rows.unpersist()
     tables = ClinicalTables(spark, data_dir)

@@ -14,12 +14,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carebeacon.functions.dates import timestamp_lit
 from carebeacon.sources.schemas import SCHEMAS
-from carebeacon.sources.versioned import read_current, write_next_version
+from carebeacon.sources.versioned import committed_folders, read_current, write_next_version, write_once
 
 SCORE_COLUMNS = [f.name for f in SCHEMAS["patient_risk_scores"].fields]
 SUMMARY_COLUMNS = [f.name for f in SCHEMAS["rag_summaries"].fields]
@@ -83,20 +83,28 @@ def summary_rows(summaries: DataFrame, model_version: str, run_ts: dt.datetime)
     )
 
 
+def read_summaries(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of all committed runs in the summary table at ``path``."""
+    runs = [f"{path.rstrip('/')}/{name}" for name in committed_folders(spark, path, "run=")]
+    schema = SCHEMAS["rag_summaries"]
+    return spark.read.schema(schema).parquet(*runs) if runs else spark.createDataFrame([], schema)
+
+
 def append_summaries(summaries: DataFrame, path: str, model_version: str,
                      run_ts: dt.datetime) -> DataFrame:
     """Append a run's summaries without errors to the summary table at ``path``.
 
-    Rows carrying an error are not written; fallback summaries are.  Each run
-    writes its own folder, which must not exist yet, so earlier rows are never
-    rewritten and a repeated (version, run time) raises.  A failing write
-    raises.  Returns the rows as written in this run, read back from the table.
+    Rows carrying an error are not written; fallback summaries are.  A run that was
+    stopped or failed can be repeated with the same version and run time; a finished
+    one raises ``FileExistsError``, so no rows are doubled.  Returns the rows as
+    written in this run, read back from the table.
     """
     if "error" in summaries.columns:
         summaries = summaries.where(F.col("error").isNull())
-    rows = summary_rows(summaries, model_version, run_ts)
     run_key = run_ts.strftime("%Y%m%dT%H%M%S%f")
     version_key = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in model_version)
-    target = f"{path.rstrip('/')}/run={run_key}-{version_key}"
-    rows.write.mode("errorifexists").parquet(target)
+    name = f"run={run_key}-{version_key}"
+    if committed_folders(summaries.sparkSession, path, f"{name}~"):
+        raise FileExistsError(f"{path} already holds the summaries of {name}")
+    target = write_once(summary_rows(summaries, model_version, run_ts), path, name)
     return summaries.sparkSession.read.parquet(target)

@@ -5,8 +5,8 @@ old files before the new ones are complete, and a plan may not overwrite a
 table it reads.  A table that is upserted therefore lives as numbered version
 folders ``<path>/version=<n>``; a write goes to the next number and becomes
 current only once Spark has committed it (``_SUCCESS`` is present).  A write
-stopped half-way leaves an uncommitted folder that readers ignore and the next
-write replaces, so a restart gives the same table.
+stopped half-way leaves an uncommitted folder that readers and later writes
+ignore, so a restart gives the same table.  Nothing is ever overwritten.
 """
 
 from __future__ import annotations
@@ -25,18 +25,18 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
 
 
-def committed_versions(spark: SparkSession, path: str) -> list[int]:
+def _folders(spark: SparkSession, path: str, prefix: str) -> dict[str, bool]:
+    """The ``<prefix>...`` sub-folders of ``path``, and whether each is committed."""
     fs, jpath, jvm = _fs(spark, path)
     if not fs.exists(jpath):
-        return []
-    out = []
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_PREFIX):
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                out.append(int(name[len(_PREFIX):]))
-    return sorted(out)
+        return {}
+    return {status.getPath().getName(): fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+            for status in fs.listStatus(jpath)
+            if status.isDirectory() and status.getPath().getName().startswith(prefix)}
+
+
+def committed_versions(spark: SparkSession, path: str) -> list[int]:
+    return sorted(int(n[len(_PREFIX):]) for n, done in _folders(spark, path, _PREFIX).items() if done)
 
 
 def current_path(spark: SparkSession, path: str) -> str | None:
@@ -55,25 +55,28 @@ def read_current(spark: SparkSession, path: str, schema=None) -> DataFrame | Non
 
 def write_next_version(df: DataFrame, path: str) -> str:
     """Write ``df`` as the next version of the table at ``path`` and return its folder."""
-    versions = committed_versions(df.sparkSession, path)
-    nxt = (versions[-1] + 1) if versions else 1
-    target = f"{path.rstrip('/')}/{_PREFIX}{nxt:06d}"
-    df.write.mode("overwrite").parquet(target)
+    taken = [int(n[len(_PREFIX):]) for n in _folders(df.sparkSession, path, _PREFIX)]
+    target = f"{path.rstrip('/')}/{_PREFIX}{max(taken, default=0) + 1:06d}"
+    df.write.parquet(target)
     return target
 
 
 def committed_folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
     """Names of the committed ``<prefix>...`` sub-folders of ``path``, sorted."""
-    fs, jpath, jvm = _fs(spark, path)
-    if not fs.exists(jpath):
-        return []
-    out = []
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(name)
-    return sorted(out)
+    return sorted(n for n, done in _folders(spark, path, prefix).items() if done)
+
+
+def write_once(df: DataFrame, path: str, name: str) -> str:
+    """Write ``df`` as the sub-folder ``name`` of ``path`` unless an earlier run has done so.
+
+    Every attempt has a folder of its own, so one that was stopped does no harm.
+    Returns the committed folder.
+    """
+    done = committed_folders(df.sparkSession, path, f"{name}~")
+    if not done:
+        done = [f"{name}~{uuid.uuid4().hex[:8]}"]
+        df.write.parquet(f"{path.rstrip('/')}/{done[0]}")
+    return f"{path.rstrip('/')}/{done[0]}"
 
 
 # Append-only tables keep each committed batch in its own ``part=`` folder.
@@ -88,5 +91,5 @@ def committed_parts(spark: SparkSession, path: str) -> list[str]:
 def write_new_part(df: DataFrame, path: str) -> str:
     """Append ``df`` as a new committed batch folder of the table at ``path``."""
     target = f"{path.rstrip('/')}/{_PART}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(target)
+    df.write.parquet(target)
     return target

@@ -3,7 +3,7 @@
 Loads are processed in order.  For each load the job
 
 1. appends the load's rows to the accumulated history (one folder per table
-   and load, replaced if the load is processed again);
+   and load, kept if the load is processed again);
 2. collects the patients the load touches (any row of any table);
 3. recomputes those patients' features from their whole accumulated history,
    which is exact because every feature is a per-patient aggregate;
@@ -12,7 +12,7 @@ Loads are processed in order.  For each load the job
 5. records the load as processed, with its latest load time.
 
 A restart skips recorded loads and redoes an unrecorded one from step 1; each
-step replaces rather than appends, so a redone load changes nothing.
+step gives the same result when repeated, so a redone load changes nothing.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from carebeacon.functions.dates import DEFAULT_AS_OF, as_date
 from carebeacon.plans.features import FEATURE_COLUMNS, feature_table
 from carebeacon.sources.schemas import SCHEMAS
 from carebeacon.sources.tables import conform
-from carebeacon.sources.versioned import committed_folders, read_current, write_next_version
+from carebeacon.sources.versioned import committed_folders, read_current, write_next_version, write_once
 
 CHILD_TABLES = ("encounters", "diagnoses", "medications", "labs_vitals", "social_flags",
                 "clinical_notes")
@@ -46,7 +46,7 @@ class FeatureState:
         return f"{self.path}/history/{table}"
 
     def processed(self, spark: SparkSession) -> set[int]:
-        return {int(n[len(_LOAD):]) for n in
+        return {int(n[len(_LOAD):].split("~")[0]) for n in
                 committed_folders(spark, f"{self.path}/progress", _LOAD)}
 
     def history(self, spark: SparkSession, table: str) -> DataFrame:
@@ -67,8 +67,7 @@ def apply_load(spark: SparkSession, state: FeatureState, number: int,
         rows = load.get(t)
         if rows is None:
             rows = spark.createDataFrame([], SCHEMAS[t])
-        conform(rows, t).write.mode("overwrite").parquet(
-            f"{state.history_path(t)}/{_LOAD}{number:06d}")
+        write_once(conform(rows, t), state.history_path(t), f"{_LOAD}{number:06d}")
     touched = reduce(DataFrame.union, [
         (load[t] if t in load else spark.createDataFrame([], SCHEMAS[t])).select("patient_id")
         for t in TABLES]).distinct().persist()
@@ -92,8 +91,8 @@ def apply_load(spark: SparkSession, state: FeatureState, number: int,
     write_next_version(merged, f"{state.path}/features")
     times = [load[t].agg(F.max("created_at")).first()[0] for t in TABLES if t in load]
     latest = max((x for x in times if x is not None), default=None)
-    spark.createDataFrame([(number, latest)], "load int, last_load_time timestamp_ntz") \
-        .write.mode("overwrite").parquet(f"{state.path}/progress/{_LOAD}{number:06d}")
+    write_once(spark.createDataFrame([(number, latest)], "load int, last_load_time timestamp_ntz"),
+               f"{state.path}/progress", f"{_LOAD}{number:06d}")
     touched.unpersist()
 
 
