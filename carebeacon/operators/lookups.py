@@ -36,6 +36,12 @@ def bounded_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES,
     return F.broadcast(df) if small else df
 
 
+def counted_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """As ``bounded_broadcast`` for filtered or aggregated tables, whose estimate is far too
+    high: counts their rows instead, up to the bound."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def rule_keys(rules: DataFrame, key: str, alias: str) -> DataFrame:
     """Distinct non-null keys of a rule table as a one-column lookup ``alias``."""
     keys = rules.where(F.col(key).isNotNull()).select(F.col(key).alias(alias)).distinct()

@@ -18,12 +18,16 @@ double.  Zero vectors have no distance and are never ranked.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carebeacon.functions.encoder import HashedBagOfWords, embedding_column
 from carebeacon.functions.text import or_empty, render_timestamp
+from carebeacon.operators.lookups import counted_broadcast
 
 INDEX_COLUMNS = ("note_id", "note_text", "embedding", "patient_id", "encounter_id",
                  "note_date", "note_type", "author_role")
@@ -34,19 +38,24 @@ def unique_notes(notes: DataFrame) -> DataFrame:
 
     Rows without a load time count as loaded first.  An index that grows load by load
     keeps the same versions, as it never changes a note it holds.
+
+    Ids stored more than once are found from the id column alone and are few, so only
+    their rows are shuffled; the texts of all others stay where they were read.
     """
+    ids = notes.groupBy("note_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("note_id")
+    repeated = counted_broadcast(ids)
     with_text = notes.where(F.col("note_text").isNotNull())
-    if "created_at" not in notes.columns:
-        return with_text.dropDuplicates(["note_id"])
-    version = F.struct("created_at", F.struct(*notes.columns).alias("row"))
-    return with_text.groupBy("note_id").agg(F.min(version)["row"].alias("row")).select("row.*")
+    version = F.struct("created_at", F.xxhash64("note_text").alias("tie"),
+                       F.struct(*notes.columns).alias("row"))
+    first = with_text.join(repeated, "note_id", "left_semi").groupBy("note_id").agg(
+        F.min(version)["row"].alias("row")).select("row.*")
+    return with_text.join(repeated, "note_id", "left_anti").select(*notes.columns).unionByName(first)
 
 
-def index_rows(notes: DataFrame, encoder_factory=HashedBagOfWords) -> DataFrame:
-    """Index rows for notes with text: embedding plus metadata rendered as text."""
+def rendered_notes(notes: DataFrame) -> DataFrame:
+    """Notes with their metadata rendered as text, the empty text for NULL."""
     return notes.select(
         "note_id", "note_text",
-        embedding_column("note_text", encoder_factory).alias("embedding"),
         or_empty(F.col("patient_id")).alias("patient_id"),
         or_empty(F.col("encounter_id")).alias("encounter_id"),
         or_empty(render_timestamp(F.col("note_date"))).alias("note_date"),
@@ -55,6 +64,12 @@ def index_rows(notes: DataFrame, encoder_factory=HashedBagOfWords) -> DataFrame:
     )
 
 
+def index_rows(notes: DataFrame, encoder_factory=HashedBagOfWords) -> DataFrame:
+    """Index rows for notes with text: embedding plus metadata rendered as text."""
+    return rendered_notes(notes).withColumn(
+        "embedding", embedding_column("note_text", encoder_factory)).select(*INDEX_COLUMNS)
+
+
 def vector_norm(vec: Column) -> Column:
     sq = F.aggregate(vec, F.lit(0.0).cast("double"),
                      lambda acc, x: acc + x.cast("double") * x.cast("double"))
@@ -104,6 +119,54 @@ def nearest_per_patient(index: DataFrame, query: list[float], k: int,
             .where(F.col("rank") <= k))
 
 
+SEARCH_BLOCK = 256
+HIT_SCHEMA = "query_no int, note_id string, distance double"
+
+
+def search(index: DataFrame, queries: list[list[float]], k: int, digits: int = 6) -> DataFrame:
+    """(query_no, rank, note_id, distance): the k nearest notes of each query, in one scan.
+
+    Queries are numbered from 1.  Distances are rounded to ``digits`` decimals, and equal ones
+    are ranked by note_id.  Every task multiplies its vectors with a block of queries at a time
+    and keeps the best k of each, so tasks times k rows per query are shuffled.  All-zero
+    vectors and queries have no hits.
+    """
+    wanted = np.array(queries, dtype=np.float64, ndmin=2)
+    lengths = np.linalg.norm(wanted, axis=1)
+    numbers = np.flatnonzero(lengths)
+    wanted = wanted[numbers] / lengths[numbers, None]
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = [(np.empty(0), np.empty(0, dtype=object))] * len(numbers)
+        for batch in batches:
+            vectors = batch.column("embedding")
+            if not len(numbers) or not len(vectors):
+                continue
+            values = np.asarray(vectors.flatten(), dtype=np.float64).reshape(len(vectors), -1)
+            norms = np.linalg.norm(values, axis=1)
+            real = np.flatnonzero(norms)
+            values, ids = values[real] / norms[real, None], batch.column("note_id").take(pa.array(real))
+            for start in range(0, len(numbers), SEARCH_BLOCK):
+                away = np.round(1.0 - wanted[start:start + SEARCH_BLOCK] @ values.T, digits)
+                for i, row in enumerate(away, start):
+                    near = np.arange(len(row))
+                    if len(row) > k:
+                        near = np.flatnonzero(row <= np.partition(row, k - 1)[k - 1])
+                    distance = np.concatenate([best[i][0], row[near]])
+                    note = np.concatenate([best[i][1], ids.take(pa.array(near)).to_numpy(zero_copy_only=False)])
+                    keep = np.lexsort((note, distance))[:k]
+                    best[i] = distance[keep], note[keep]
+        for number, (distance, note) in zip(numbers, best):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([number + 1] * len(note), pa.int32()), pa.array(note, pa.string()), pa.array(distance)],
+                ["query_no", "note_id", "distance"])
+
+    order = Window.partitionBy("query_no").orderBy("distance", "note_id")
+    found = index.select("note_id", "embedding").where(F.size("embedding") > 0).mapInArrow(scan, HIT_SCHEMA)
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "query_no", "rank", "note_id", "distance")
+
+
 # --------------------------------------------------------------------------- approximate
 
 def quantized(vec: Column, scale: int = 127) -> Column:

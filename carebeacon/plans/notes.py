@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,17 +25,18 @@ from carebeacon.functions.text import HOUSING_QUERY
 from carebeacon.operators import retrieval as r
 from carebeacon.operators import summaries as s
 from carebeacon.operators.features import patient_ids
+from carebeacon.operators.lookups import MAX_BROADCAST_ROWS, counted_broadcast
 from carebeacon.plans.features import cohort_ids, select_cohort
 from carebeacon.session import fresh_dir, shared_dir
 from carebeacon.sources import sinks
 from carebeacon.sources.tables import ClinicalTables
 from carebeacon.sources.versioned import committed_parts, write_new_part
 
+METADATA = ("patient_id", "encounter_id", "note_date", "note_type", "author_role")
 INDEX_SCHEMA = T.StructType([
     T.StructField("note_id", T.StringType()), T.StructField("note_text", T.StringType()),
     T.StructField("embedding", T.ArrayType(T.FloatType())),
-    *[T.StructField(c, T.StringType()) for c in
-      ("patient_id", "encounter_id", "note_date", "note_type", "author_role")],
+    *[T.StructField(c, T.StringType()) for c in METADATA],
 ])
 
 
@@ -42,9 +44,17 @@ def _notes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ClinicalTables(spark, data_dir).clinical_notes
 
 
-def note_index(spark: SparkSession, data_dir: str, encoder_factory=HashedBagOfWords) -> DataFrame:
-    """Index rows for every note with text, computed from the note table."""
-    return r.index_rows(r.unique_notes(_notes(spark, data_dir)), encoder_factory)
+def note_index(spark: SparkSession, data_dir: str, encoder_factory=HashedBagOfWords,
+               index_path: str | None = None, patient_ids: list[str] | DataFrame | None = None) -> DataFrame:
+    """Index rows of every note with text, or of the given patients' notes only.
+
+    They are read from the index saved at ``index_path`` if there is one, so no text is
+    encoded again; otherwise they are computed from the note table.
+    """
+    if index_path is not None:
+        return select_cohort(read_index(spark, index_path), patient_ids)
+    notes = select_cohort(_notes(spark, data_dir), patient_ids)
+    return r.index_rows(r.unique_notes(notes), encoder_factory)
 
 
 def embed_notes(spark: SparkSession, data_dir: str, encoder_factory=HashedBagOfWords) -> DataFrame:
@@ -67,12 +77,17 @@ def read_index(spark: SparkSession, index_path: str) -> DataFrame:
 
 def index_notes(spark: SparkSession, data_dir: str, index_path: str | None = None,
                 encoder_factory=HashedBagOfWords) -> DataFrame:
-    """Append notes not yet indexed to the index at ``index_path`` and return the index."""
+    """Append notes not yet indexed to the index at ``index_path`` and return the index.
+
+    Ids are compared first, so the texts of indexed notes are neither shuffled nor encoded.
+    """
     path = index_path or fresh_dir(spark, "note_index")
-    existing = read_index(spark, path)
-    new = r.unique_notes(_notes(spark, data_dir)).join(
-        existing.select("note_id"), "note_id", "left_anti")
-    write_new_part(r.index_rows(new, encoder_factory), path)
+    notes = _notes(spark, data_dir)
+    if committed_parts(spark, path):
+        known = read_index(spark, path).select("note_id")
+        new = notes.select("note_id").distinct().join(known, "note_id", "left_anti")
+        notes = notes.join(counted_broadcast(new), "note_id", "left_semi")
+    write_new_part(r.index_rows(r.unique_notes(notes), encoder_factory), path)
     return read_index(spark, path)
 
 
@@ -89,6 +104,26 @@ def _embedded(notes: DataFrame, encoder_factory, *extra: str) -> DataFrame:
         "embedding", embedding_column("note_text", encoder_factory))
 
 
+def search_notes(spark: SparkSession, index_path: str, queries: list[str], k: int = 5,
+                 patient_id: str | None = None, encoder_factory=HashedBagOfWords) -> DataFrame:
+    """Answer free-text ``queries`` from the index saved at ``index_path``.
+
+    Each query gets its k nearest notes, of one patient if ``patient_id`` is given, with their
+    text and metadata as indexed.  Only the queries are encoded.  All of them share one scan of
+    the saved vectors; texts are read for the hits alone.  Queries are numbered from 1; one
+    without a word has no hits.
+    """
+    index = read_index(spark, index_path)
+    if patient_id is not None:
+        index = index.where(F.col("patient_id") == F.lit(patient_id))
+    vectors = encoder_factory().encode(pd.Series(queries, dtype=object)).tolist() if queries else []
+    hits = r.search(index, vectors, k)
+    if k * len(queries) <= MAX_BROADCAST_ROWS:
+        hits = F.broadcast(hits)
+    return index.join(hits, "note_id").select(
+        "query_no", "rank", "note_id", "distance", "note_text", *METADATA)
+
+
 def retrieve_notes(spark: SparkSession, data_dir: str, k: int = 5, query: str = HOUSING_QUERY,
                    encoder_factory=HashedBagOfWords) -> DataFrame:
     """The k notes nearest the query across all patients, nearest first."""
@@ -107,16 +142,19 @@ def retrieve_patient_notes(spark: SparkSession, data_dir: str, patient_id: str,
 
 
 def ranked_notes(spark: SparkSession, data_dir: str, k: int = 10, query: str = HOUSING_QUERY,
-                 encoder_factory=HashedBagOfWords, index: DataFrame | None = None) -> DataFrame:
+                 encoder_factory=HashedBagOfWords, index: DataFrame | None = None,
+                 index_path: str | None = None) -> DataFrame:
     """Index rows of each patient's k nearest notes, with ``rank`` and ``distance``."""
-    rows = index if index is not None else note_index(spark, data_dir, encoder_factory)
+    rows = index if index is not None else note_index(spark, data_dir, encoder_factory, index_path)
     return r.nearest_per_patient(rows, _query(encoder_factory, query), k)
 
 
 def topk_notes_per_patient(spark: SparkSession, data_dir: str, k: int = 10,
-                           encoder_factory=HashedBagOfWords) -> DataFrame:
-    """Every patient's k nearest notes to the housing query."""
-    hits = r.nearest_per_patient(_embedded(_notes(spark, data_dir), encoder_factory),
+                           encoder_factory=HashedBagOfWords, index_path: str | None = None) -> DataFrame:
+    """Every patient's k nearest notes to the housing query, from a saved index if given."""
+    rows = (_embedded(_notes(spark, data_dir), encoder_factory) if index_path is None
+            else read_index(spark, index_path))
+    hits = r.nearest_per_patient(rows.select("note_id", "patient_id", "embedding"),
                                  _query(encoder_factory), k)
     return hits.select("patient_id", "rank", "note_id", "distance")
 
@@ -138,78 +176,122 @@ def approx_topk_notes(spark: SparkSession, data_dir: str, k: int = 10, candidate
 
 # --------------------------------------------------------------------------- summaries
 
-def summary_context(spark: SparkSession, data_dir: str, k: int = 10,
-                    encoder_factory=HashedBagOfWords) -> DataFrame:
+def summary_context(spark: SparkSession, data_dir: str, k: int = 10, encoder_factory=HashedBagOfWords,
+                    index_path: str | None = None) -> DataFrame:
     """Per patient with ranked notes: the note context block and the cited ids."""
-    ctx = s.context(ranked_notes(spark, data_dir, k, encoder_factory=encoder_factory))
+    ctx = s.context(ranked_notes(spark, data_dir, k, encoder_factory=encoder_factory, index_path=index_path))
     return ctx.select("patient_id", "context", "source_note_ids", "n_notes")
 
 
 def summary_prompts(spark: SparkSession, data_dir: str, k: int = 10,
                     head: str = s.PROMPT_HEAD, tail: str = s.PROMPT_TAIL,
-                    encoder_factory=HashedBagOfWords) -> DataFrame:
+                    encoder_factory=HashedBagOfWords, index_path: str | None = None) -> DataFrame:
     """Per patient with ranked notes: the full request for the completion model."""
-    ctx = s.context(ranked_notes(spark, data_dir, k, encoder_factory=encoder_factory))
+    ctx = s.context(ranked_notes(spark, data_dir, k, encoder_factory=encoder_factory, index_path=index_path))
     return s.prompts(ctx, head, tail).select("patient_id", "prompt", "prompt_chars")
 
 
-def _summaries(spark, data_dir, k, encoder_factory, completion_factory, index=None):
-    ctx = s.context(ranked_notes(spark, data_dir, k, encoder_factory=encoder_factory,
-                                 index=index))
-    return s.complete(s.prompts(ctx), completion_factory)
+def _summaries(ranked: DataFrame, completion_factory, calls: s.Calls = s.Calls()) -> DataFrame:
+    return s.complete(s.prompts(s.context(ranked)), completion_factory, calls)
 
 
 def patient_summaries(spark: SparkSession, data_dir: str, k: int = 10,
-                      encoder_factory=HashedBagOfWords,
-                      completion_factory=s.ExtractiveSummary) -> DataFrame:
+                      encoder_factory=HashedBagOfWords, completion_factory=s.ExtractiveSummary,
+                      calls: s.Calls = s.Calls(), index_path: str | None = None) -> DataFrame:
     """Per patient with ranked notes: the completion model's summary and cited ids."""
-    return _summaries(spark, data_dir, k, encoder_factory, completion_factory) \
-        .select("patient_id", "summary", "source_note_ids")
+    ranked = ranked_notes(spark, data_dir, k, encoder_factory=encoder_factory, index_path=index_path)
+    return _summaries(ranked, completion_factory, calls).select("patient_id", "summary", "source_note_ids")
 
 
-def summary_fallback(spark: SparkSession, data_dir: str, k: int = 10,
-                     encoder_factory=HashedBagOfWords) -> DataFrame:
+def summary_fallback(spark: SparkSession, data_dir: str, encoder_factory=HashedBagOfWords,
+                     index_path: str | None = None) -> DataFrame:
     """Known patients without any rankable note get the fixed no-notes summary."""
-    ranked = ranked_notes(spark, data_dir, k, encoder_factory=encoder_factory) \
-        .select("patient_id").distinct()
+    rows = (_embedded(_notes(spark, data_dir), encoder_factory) if index_path is None
+            else read_index(spark, index_path))
+    rankable = r.with_distance(rows, _query(encoder_factory)).select("patient_id").distinct()
     without = patient_ids(ClinicalTables(spark, data_dir).patients).join(
-        ranked, "patient_id", "left_anti")
+        rankable, "patient_id", "left_anti")
     return s.fallback(without).select("patient_id", "summary", "source_note_ids")
 
 
 def batch_summaries(spark: SparkSession, data_dir: str, patient_ids: list[str] | DataFrame | None = None,
                     k: int = 10, encoder_factory=HashedBagOfWords,
-                    completion_factory=s.ExtractiveSummary,
-                    index: DataFrame | None = None) -> DataFrame:
+                    completion_factory=s.ExtractiveSummary, calls: s.Calls = s.Calls(),
+                    index_path: str | None = None) -> DataFrame:
     """Summaries for the requested ids (``None``: every patient with notes), one plan.
 
     Ids without ranked notes, unknown ids and the empty string get the fallback.
     ``patient_ids`` is a list or a DataFrame with that column.  Notes are restricted to
     the cohort before they are embedded, ranked and summarised.
     """
-    notes = _notes(spark, data_dir)
     if patient_ids is None:
-        requested = notes.select("patient_id").distinct()
+        requested = _notes(spark, data_dir).select("patient_id").distinct()
     else:
         requested = cohort_ids(spark, patient_ids)
-    rows = select_cohort(index, patient_ids) if index is not None else r.index_rows(
-        r.unique_notes(select_cohort(notes, patient_ids)), encoder_factory)
-    done = _summaries(spark, data_dir, k, encoder_factory, completion_factory, index=rows)
-    return s.with_fallback(requested, done)
+    rows = note_index(spark, data_dir, encoder_factory, index_path, patient_ids)
+    ranked = ranked_notes(spark, data_dir, k, encoder_factory=encoder_factory, index=rows)
+    return s.with_fallback(requested, _summaries(ranked, completion_factory, calls))
+
+
+def stale_summaries(ranked: DataFrame, stored: DataFrame) -> DataFrame:
+    """(patient_id, reason) for patients whose stored summaries don't cite their ranked notes.
+
+    ``missing``: the patient has no stored summary; ``changed``: none of the latest ones cites
+    exactly the ranked notes, whatever their order.  Rows without a time are the earliest.
+    """
+    wanted = ranked.groupBy("patient_id").agg(F.sort_array(F.collect_set("note_id")).alias("wanted"))
+    cited = F.coalesce(F.array_compact("source_note_ids"), F.array().cast("array<string>"))
+    age = F.struct(F.col("generated_at").isNotNull().alias("dated"), "generated_at")
+    latest = stored.select("patient_id", age.alias("age"), F.sort_array(F.array_distinct(cited)).alias("cited")) \
+        .groupBy("patient_id", "age").agg(F.collect_set("cited").alias("cited")) \
+        .groupBy("patient_id").agg(F.max(F.struct("age", "cited"))["cited"].alias("latest"))
+    reason = F.when(F.col("latest").isNull(), "missing").when(
+        ~F.array_contains("latest", F.col("wanted")), "changed")
+    return wanted.join(latest, "patient_id", "left").select("patient_id", reason.alias("reason")) \
+        .where(F.col("reason").isNotNull())
+
+
+def refresh_summaries(spark: SparkSession, data_dir: str, summary_path: str, index_path: str | None = None,
+                      model_version: str = "v1.0", run_ts=None, k: int = 10,
+                      encoder_factory=HashedBagOfWords, completion_factory=s.ExtractiveSummary,
+                      calls: s.Calls = s.Calls(batch=16, at_once=8)) -> DataFrame:
+    """Summarise patients again whose summary is missing or no longer cites their nearest notes.
+
+    The summary table at ``summary_path`` gets the new summaries; run again, the job finds
+    nothing to do.  Notes are ranked without their texts, which are read for stale patients
+    only, and the model is called for no one else.  Returns one row per stale patient with the
+    reason; if the model kept failing, ``error`` says why and nothing is stored, so the next run
+    tries again.
+    """
+    ts = as_timestamp(run_ts) if run_ts is not None else dt.datetime.now().replace(microsecond=0)
+    shared_dir(spark)
+    ranked = topk_notes_per_patient(spark, data_dir, k, encoder_factory, index_path).checkpoint()
+    stale = stale_summaries(ranked, sinks.read_summaries(spark, summary_path)).checkpoint()
+    cited = ranked.join(counted_broadcast(stale), "patient_id").select("note_id", "rank", "reason")
+    if index_path is not None:
+        texts = read_index(spark, index_path).drop("embedding")
+    else:
+        notes = _notes(spark, data_dir).join(counted_broadcast(cited), "note_id", "left_semi")
+        texts = r.rendered_notes(r.unique_notes(notes))
+    done = _summaries(texts.join(cited, "note_id"), completion_factory, calls)
+    done = done.join(stale, "patient_id").checkpoint()
+    sinks.append_summaries(done, summary_path, model_version, ts)
+    return done.select("patient_id", "reason", "summary", "source_note_ids", "error")
 
 
 def index_and_summarise_notes(spark: SparkSession, data_dir: str,
                               index_path: str | None = None, summary_path: str | None = None,
                               model_version: str = "v1.0", run_ts=None,
-                              encoder_factory=HashedBagOfWords,
-                              completion_factory=s.ExtractiveSummary) -> DataFrame:
+                              encoder_factory=HashedBagOfWords, completion_factory=s.ExtractiveSummary,
+                              calls: s.Calls = s.Calls()) -> DataFrame:
     """Index all notes, summarise every patient with notes and append the summaries.
 
     Returns the rows appended by this run, read back from the summary table.
     """
     ts = as_timestamp(run_ts) if run_ts is not None else dt.datetime.now().replace(microsecond=0)
-    index = index_notes(spark, data_dir, index_path, encoder_factory)
+    index_path = index_path or fresh_dir(spark, "note_index")
+    index_notes(spark, data_dir, index_path, encoder_factory)
     summaries = batch_summaries(spark, data_dir, None, encoder_factory=encoder_factory,
-                                completion_factory=completion_factory, index=index)
+                                completion_factory=completion_factory, calls=calls, index_path=index_path)
     path = summary_path or fresh_dir(spark, "rag_summaries")
     return sinks.append_summaries(summaries, path, model_version, ts)

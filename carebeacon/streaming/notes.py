@@ -2,9 +2,12 @@
 
 Each micro-batch keeps one version per note id, drops ids already indexed by
 earlier batches, embeds the rest and writes them as the batch's own index
-folder.  A replayed batch recomputes against earlier batches only and replaces
-its own folder, so every note is indexed exactly once across restarts, and old
-notes are never embedded again.
+folder.  A replayed batch is compared with earlier batches only, so every note is
+indexed exactly once across restarts, and old notes are never embedded again.
+
+A load may consist of several files, and the first version of a note in any of them
+counts.  So a batch takes all that has landed: run the job after each load, or let it
+run on with a trigger interval longer than a load takes to land.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ INDEX_SCHEMA = ("note_id string, note_text string, embedding array<float>, patie
 
 
 def start_note_index(spark: SparkSession, source_path: str, index_path: str, checkpoint: str,
-                     encoder_factory=HashedBagOfWords, files_per_batch: int = 1,
+                     encoder_factory=HashedBagOfWords, files_per_batch: int | None = None,
                      available_now: bool = True) -> StreamingQuery:
     index = KeyedBatchTable(index_path, "note_id", INDEX_SCHEMA)
 
@@ -40,7 +43,7 @@ def start_note_index(spark: SparkSession, source_path: str, index_path: str, che
 
 def stream_note_index(spark: SparkSession, source_path: str, work_dir: str,
                       encoder_factory=HashedBagOfWords) -> DataFrame:
-    """Index every note load available under ``source_path`` and return the index."""
+    """Index what has landed under ``source_path`` since the last run and return the index."""
     query = start_note_index(spark, source_path, f"{work_dir}/index", f"{work_dir}/checkpoint",
                              encoder_factory)
     query.awaitTermination()

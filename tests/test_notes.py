@@ -154,7 +154,7 @@ def test_summary_appends_never_rewrite(spark, sf0001, tmp_path):
     sinks.append_summaries(rows, table, "v1.0", dt.datetime(2026, 1, 11))
     with pytest.raises(Exception):
         sinks.append_summaries(rows, table, "v1.0", dt.datetime(2026, 1, 10))
-    all_rows = spark.read.parquet(table)
+    all_rows = sinks.read_summaries(spark, table)
     assert all_rows.count() == 2 * first.count()
     assert all_rows.select("summary_id").distinct().count() == all_rows.count()
 
