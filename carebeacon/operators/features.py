@@ -256,7 +256,7 @@ def forward_label(patients: DataFrame, encounters: DataFrame, facility_rules: Da
     Both ends are inclusive midnights.  Patients without such a visit get 0.
     """
     start = midnight_lit(as_of)
-    end = midnight_lit(as_of + dt.timedelta(days=horizon_days))
+    end = midnight_lit(F.date_add(date_lit(as_of), horizon_days))
     keys = bounded_broadcast(facility_rules.where(F.col("facility_name").isNotNull())
                              .select("facility_name").distinct())
     visitors = (encounters.where(F.col("admit_date").between(start, end))

@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -110,8 +110,10 @@ def class_weights(rows: DataFrame, label: str = "label") -> DataFrame:
 
 @dataclass
 class RiskModel:
-    """A fitted pipeline plus its ordered feature names."""
+    """A fitted pipeline, its ordered feature names and the number of partitions it was
+    trained in, without which the same rows give another forest."""
     pipeline: PipelineModel
+    partitions: int | None = None
 
     @property
     def features(self) -> tuple[str, ...]:
@@ -134,6 +136,37 @@ class RiskModel:
         return p.select(key, F.col("probability_1").alias("risk_score"),
                         band_scorer(F.col("probability_1")).alias("risk_category"))
 
+    def explain(self, rows: DataFrame, n_factors: int = 5, key: str = "patient_id") -> DataFrame:
+        """(key, risk_score, risk_category, top_factors, contributions), one row per ``key``.
+
+        A feature contributes what the score loses when the feature alone is set to its training
+        mean, which is 0 after scaling.  ``top_factors`` are the features that raise the score
+        most, ties in model order.  A key with several rows is explained on one with the highest
+        score.  Each row is scored with all its altered copies in one pass; copies hold scaled
+        inputs only and stay in the task of their row.
+        """
+        scaler, assembler, forest = self.pipeline.stages
+        inputs = assembler.transform(scaler.transform(rows)).select(key, "features")
+
+        def scored(df: DataFrame) -> DataFrame:
+            return forest.transform(df).withColumn("score", vector_to_array("probability")[1])
+
+        best = F.max(F.struct("score", "values"))
+        chosen = scored(inputs.withColumn("values", vector_to_array("features"))).groupBy(key).agg(best.alias("best"))
+        copies = chosen.select(key, "best.*", F.posexplode("best.values").alias("factor", "value"))
+        at_mean = F.transform("values", lambda x, i: F.when(i == F.col("factor"), 0.0).otherwise(x))
+        lost = scored(copies.select(key, "factor", F.col("score").alias("risk_score"),
+                                    array_to_vector(at_mean).alias("features"))).select(
+            key, "factor", "risk_score", (F.col("risk_score") - F.col("score")).alias("loss"))
+        factor = F.struct((-F.col("loss")).alias("gain"), "factor", "loss")
+        ranked = lost.groupBy(key).agg(F.first("risk_score").alias("risk_score"), F.slice(F.array_sort(
+            F.collect_list(F.when(F.col("loss") > 0, factor))), 1, n_factors).alias("factors"))
+        names = F.array(*map(F.lit, self.features))
+        return ranked.select(
+            key, "risk_score", band_scorer(F.col("risk_score")).alias("risk_category"),
+            F.transform("factors", lambda f: F.element_at(names, f["factor"] + 1)).alias("top_factors"),
+            F.transform("factors", lambda f: f["loss"]).alias("contributions"))
+
     def importances(self, spark: SparkSession) -> DataFrame:
         """(feature, importance, rank): impurity importance, rank 1 = most important."""
         imp = [float(x) for x in self.forest.featureImportances.toArray()]
@@ -143,12 +176,15 @@ class RiskModel:
         return df.select("feature", "importance", F.row_number().over(order).alias("rank"))
 
     def save(self, path: str) -> str:
+        """Write the bundle to ``path``, which must not exist yet."""
         self.pipeline.write().save(path)
+        SparkSession.active().createDataFrame([(self.partitions,)], "partitions int").write.parquet(f"{path}/training")
         return path
 
     @classmethod
     def load(cls, path: str) -> "RiskModel":
-        return cls(PipelineModel.load(path))
+        pipeline = PipelineModel.load(path)
+        return cls(pipeline, SparkSession.active().read.parquet(f"{path}/training").first().partitions)
 
 
 def prepare_training(rows: DataFrame, partitions: int, key: str = "patient_id") -> DataFrame:
@@ -190,6 +226,6 @@ def fit_risk_model(rows: DataFrame, features: tuple[str, ...], label: str = "lab
                                     outputCol="features", handleInvalid="error")
         pipeline = Pipeline(stages=[scaler_stage(scaling), assembler, forest]).fit(train)
         train.unpersist()
-        return RiskModel(pipeline)
+        return RiskModel(pipeline, partitions)
     finally:
         weights.unpersist()

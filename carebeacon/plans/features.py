@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carebeacon.functions.dates import DEFAULT_AS_OF, as_date
+from carebeacon.functions.dates import DEFAULT_AS_OF, as_date, date_lit
 from carebeacon.operators import features as ops
 from carebeacon.operators.lookups import bounded_broadcast
 from carebeacon.session import fresh_dir
@@ -246,6 +246,37 @@ class CohortTables(ClinicalTables):
         return select_cohort(rows, self.patient_ids) if "patient_id" in rows.columns else rows
 
 
+class DatedTables:
+    """The tables of a folder with every patient row standing for several reporting dates.
+
+    ``patient_id`` becomes a pair of the id and a date, so whatever is computed per patient is
+    computed for all dates at once, from one scan of each table.  ``as_of`` is the pair's date.
+    """
+
+    as_of = F.col("patient_id")["as_of"]
+
+    def __init__(self, tables: ClinicalTables, dates: list[dt.date]) -> None:
+        self._tables, self._dates = tables, F.array(*map(date_lit, dates))
+
+    def __getattr__(self, name: str) -> DataFrame:
+        rows = getattr(self._tables, name)
+        if "patient_id" not in rows.columns:
+            return rows
+        return rows.withColumn("_as_of", F.explode(self._dates)).withColumn(
+            "patient_id", F.struct("patient_id", F.col("_as_of").alias("as_of"))).drop("_as_of")
+
+
+def features_over_dates(tables: ClinicalTables, dates: list[dt.date], labels: bool = False) -> DataFrame:
+    """``as_of`` and the point-in-time feature rows of each date, with the forward label if asked."""
+    dated = DatedTables(tables, dates)
+    rows = feature_table(dated, dated.as_of, point_in_time=True)
+    if labels:
+        rows = rows.join(ops.forward_label(
+            dated.patients, dated.encounters, dated.facility_rules, dated.as_of), "patient_id", "left")
+    others = [c for c in rows.columns if c != "patient_id"]
+    return rows.select(dated.as_of.alias("as_of"), F.col("patient_id")["patient_id"].alias("patient_id"), *others)
+
+
 def cohort_features(spark: SparkSession, data_dir: str,
                     patient_ids: list[str] | DataFrame | None = None,
                     as_of=DEFAULT_AS_OF) -> DataFrame:

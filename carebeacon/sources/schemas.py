@@ -73,6 +73,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("source_note_ids", STR_ARRAY), ("generated_at", TS), ("model_version", S)),
 }
 
+SCHEMAS["patient_risk_scores_archive"] = SCHEMAS["patient_risk_scores"]
+
 SOURCE_TABLES = (
     "patients", "encounters", "diagnoses", "medications", "labs_vitals",
     "social_flags", "clinical_notes", "patient_risk_scores",

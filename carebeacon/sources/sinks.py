@@ -26,15 +26,19 @@ SUMMARY_COLUMNS = [f.name for f in SCHEMAS["rag_summaries"].fields]
 
 
 def stamp_scores(scores: DataFrame, model_version: str, run_ts: dt.datetime) -> DataFrame:
-    """Shape (patient_id, risk_score, risk_category) into the seven score-table columns."""
+    """Shape (patient_id, risk_score, risk_category) into the seven score-table columns.
+
+    ``top_factors`` is NULL unless ``scores`` has it.
+    """
     ts = timestamp_lit(run_ts)
+    factors = F.col("top_factors") if "top_factors" in scores.columns else F.lit(None)
     return scores.select(
         F.col("patient_id").cast("string"),
         F.col("risk_score").cast("double"),
         F.col("risk_category").cast("string"),
         ts.alias("prediction_date"),
         F.lit(model_version).alias("model_version"),
-        F.lit(None).cast("array<string>").alias("top_factors"),
+        factors.cast("array<string>").alias("top_factors"),
         ts.alias("created_at"),
     )
 
@@ -64,6 +68,22 @@ def merge_scores(path: str, fresh: DataFrame) -> str:
     return write_next_version(merge_score_rows(existing, fresh), path)
 
 
+def replace_scores(fresh: DataFrame, path: str, archive: str, model_version: str, run_ts: dt.datetime) -> str:
+    """Merge ``fresh`` scores into the score table and append the rows they replace to ``archive``.
+
+    The replaced rows are archived first, once per run.  A run that stops at any point can be
+    repeated with the same version and time: it then archives nothing twice and merges the same
+    rows again.
+    """
+    spark = fresh.sparkSession
+    stamped = stamp_scores(fresh, model_version, run_ts)
+    current = read_current(spark, path)
+    if current is not None:
+        replaced = current.join(stamped.select("patient_id"), "patient_id", "left_semi").select(*SCORE_COLUMNS)
+        write_once(replaced, archive, run_name(model_version, run_ts))
+    return merge_scores(path, stamped)
+
+
 def summary_rows(summaries: DataFrame, model_version: str, run_ts: dt.datetime) -> DataFrame:
     """Summary-table rows for one run: key, patient, text, cited ids, time, version.
 
@@ -83,11 +103,20 @@ def summary_rows(summaries: DataFrame, model_version: str, run_ts: dt.datetime)
     )
 
 
-def read_summaries(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of all committed runs in the summary table at ``path``."""
+def run_name(model_version: str, run_ts: dt.datetime) -> str:
+    """The folder of one run in a table that runs append to."""
+    version = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in model_version)
+    return f"run={run_ts.strftime('%Y%m%dT%H%M%S%f')}-{version}"
+
+
+def read_runs(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """The rows of all committed runs in the append-only ``table`` at ``path``."""
     runs = [f"{path.rstrip('/')}/{name}" for name in committed_folders(spark, path, "run=")]
-    schema = SCHEMAS["rag_summaries"]
-    return spark.read.schema(schema).parquet(*runs) if runs else spark.createDataFrame([], schema)
+    return spark.read.schema(SCHEMAS[table]).parquet(*runs) if runs else spark.createDataFrame([], SCHEMAS[table])
+
+
+def read_summaries(spark: SparkSession, path: str) -> DataFrame:
+    return read_runs(spark, path, "rag_summaries")
 
 
 def append_summaries(summaries: DataFrame, path: str, model_version: str,
@@ -101,9 +130,7 @@ def append_summaries(summaries: DataFrame, path: str, model_version: str,
     """
     if "error" in summaries.columns:
         summaries = summaries.where(F.col("error").isNull())
-    run_key = run_ts.strftime("%Y%m%dT%H%M%S%f")
-    version_key = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in model_version)
-    name = f"run={run_key}-{version_key}"
+    name = run_name(model_version, run_ts)
     if committed_folders(summaries.sparkSession, path, f"{name}~"):
         raise FileExistsError(f"{path} already holds the summaries of {name}")
     target = write_once(summary_rows(summaries, model_version, run_ts), path, name)
