@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carebeacon.functions.dates import DEFAULT_AS_OF, as_date, date_lit, months_before
 from carebeacon.operators import features as ops
-from carebeacon.operators.lookups import rule_keys
+from carebeacon.operators.lookups import bounded_broadcast, rule_keys
+from carebeacon.plans import features
+from carebeacon.plans.features import MODEL_FEATURES, CohortTables, features_over_dates
 from carebeacon.sources.tables import ClinicalTables
 
 
@@ -107,13 +109,15 @@ def compare_score_runs(scores: DataFrame) -> DataFrame:
     def since(value):
         return F.when(F.col("previous").isNotNull(), value)
 
-    both = runs.join(scored, "run", "left").join(old, ["previous", "patient_id"], "left")
-    return both.groupBy("run", "previous").agg(
+    # Runs are few and patients many: scores stay spread by patient, and runs without any come last.
+    both = scored.join(bounded_broadcast(runs), "run").join(old, ["previous", "patient_id"], "left")
+    measured = both.groupBy("run").agg(
         F.count("score").alias("patients"), F.avg("score").alias("mean_score"),
         F.avg((F.col("score") > 0.7).cast("int")).alias("high_risk_share"),
         F.count("old").alias("compared"), F.count_if(level("score") > level("old")).alias("moved_up"),
         F.count_if(level("score") < level("old")).alias("moved_down"),
-        F.avg(F.col("score") - F.col("old")).alias("mean_change")).select(
+        F.avg(F.col("score") - F.col("old")).alias("mean_change"))
+    return runs.join(measured, "run", "left").fillna(0, ["patients", "compared", "moved_up", "moved_down"]).select(
         "run.*", "patients", "mean_score", "high_risk_share",
         *(since(F.col(c)).alias(c) for c in ("compared", "moved_up", "moved_down", "mean_change")))
 
@@ -124,3 +128,87 @@ def score_run_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     current, archived = (spark.read.parquet(f"{data_dir}/{name}.parquet").select(*columns)
                          for name in ("patient_risk_scores", "patient_risk_scores_archive"))
     return compare_score_runs(current.union(archived))
+
+
+DRIFT_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
+
+
+def feature_drift(rows: DataFrame, features: tuple[str, ...], dates: dict[str, dt.date]) -> DataFrame:
+    """One row per feature with its missing share, mean and quantiles at each of ``dates``.
+
+    ``rows`` have ``as_of``; columns end in the names of ``dates``.  Everything comes from one
+    aggregate with mergeable quantile summaries (rank error 1/10,000).  NULL and NaN are missing.
+    """
+    def summary(feature: str) -> Column:
+        value = F.when(~F.isnan(F.col(feature).cast("double")), F.col(feature).cast("double"))
+        quantiles = F.percentile_approx(value, list(DRIFT_QUANTILES.values()), 10_000)
+        return F.struct(
+            F.lit(feature).alias("feature"), (1 - F.count(value) / F.count(F.lit(1))).alias("null_share"),
+            F.avg(value).alias("mean"), *[quantiles[i].alias(q) for i, q in enumerate(DRIFT_QUANTILES)])
+
+    per_date = rows.groupBy("as_of").agg(F.array(*map(summary, features)).alias("s")).select("as_of", F.inline("s"))
+    measures = ["null_share", "mean", *DRIFT_QUANTILES]
+    return per_date.groupBy("feature").agg(*[
+        F.max(F.when(F.col("as_of") == date_lit(day), F.col(m))).alias(f"{m}_{name}")
+        for m in measures for name, day in dates.items()])
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str, before=dt.date(2025, 3, 31),
+                         after=DEFAULT_AS_OF) -> DataFrame:
+    """How each model feature's distribution has moved between two reporting dates."""
+    dates = {"before": as_date(before), "after": as_date(after)}
+    rows = features_over_dates(ClinicalTables(spark, data_dir), sorted(set(dates.values())))
+    return feature_drift(rows, MODEL_FEATURES, dates)
+
+
+FEATURE_VIEW, TRAINING_VIEW = "vw_patient_features", "vw_ml_training_data"
+
+
+def register_views(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, point_in_time: bool = False) -> None:
+    """Offer the feature and training tables to SQL as temporary views of the session."""
+    tables = ClinicalTables(spark, data_dir)
+    features.feature_table(tables, as_date(as_of), point_in_time).createOrReplaceTempView(FEATURE_VIEW)
+    features.training_data(spark, data_dir, as_of, point_in_time).createOrReplaceTempView(TRAINING_VIEW)
+
+
+SUBGROUP_QUERY = f"""
+SELECT CASE WHEN grouping(gender) = 0 THEN 'gender'
+            WHEN grouping(insurance_status) = 0 THEN 'insurance_status'
+            ELSE 'is_high_risk_zip' END AS dimension,
+       CASE WHEN grouping(gender) = 0 THEN gender
+            WHEN grouping(insurance_status) = 0 THEN insurance_status
+            ELSE CAST(is_high_risk_zip AS STRING) END AS value,
+       count(*) AS rows,
+       avg(label_homeless_risk_90d) AS positive_rate,
+       avg(CASE WHEN NOT isnan(historical_risk_score) THEN historical_risk_score END) AS mean_prior_score
+FROM {TRAINING_VIEW}
+GROUP BY GROUPING SETS ((gender), (insurance_status), (is_high_risk_zip))
+"""
+
+
+def subgroup_risk_profile(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Outcome rate and mean prior score per gender, insurance and zip risk, from the SQL views."""
+    register_views(spark, data_dir, as_of)
+    return spark.sql(SUBGROUP_QUERY)
+
+
+def high_risk_worklist(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, above: float = 0.7) -> DataFrame:
+    """Known patients with a stored score above ``above``, their warning signs and latest summary.
+
+    Only these patients' rows are read into the visit and flag counts.
+    """
+    as_of, everyone = as_date(as_of), ClinicalTables(spark, data_dir)
+    scores = everyone.patient_risk_scores.where(F.col("risk_score").between(0, 1)).groupBy("patient_id").agg(
+        F.max("risk_score").alias("risk_score")).where(F.col("risk_score") > above)
+    listed = ops.patient_ids(everyone.patients).join(scores, "patient_id")
+    t = CohortTables(spark, data_dir, listed.select("patient_id"))
+    visits = ops.encounter_features(t.encounters, t.service_line_rules, t.facility_rules, as_of)
+    dated = F.struct(F.col("generated_at").isNotNull().alias("dated"), "generated_at", "summary_id", "summary_text")
+    latest = t.table("rag_summaries").where(F.col("summary_text").isNotNull()).groupBy("patient_id").agg(
+        F.max(dated).alias("latest"))
+    flags = ["has_homelessness_flag", "has_housing_unstable_flag"]
+    counts = ["ed_visits_12mo", "homeless_facility_visits_12mo"]
+    return (listed.join(ops.social_features(t.social_flags).select("patient_id", *flags), "patient_id", "left")
+            .join(visits.select("patient_id", *counts), "patient_id", "left")
+            .join(latest, "patient_id", "left").fillna(0, [*flags, *counts])
+            .select("patient_id", "risk_score", *flags, *counts, "latest.summary_text", "latest.generated_at"))

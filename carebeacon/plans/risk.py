@@ -299,6 +299,19 @@ def temporal_backtest(spark: SparkSession, data_dir: str, dates: tuple[dt.date,
                  "test_positives bigint, auc double, precision double, recall double")
 
 
+def score_with_prior_score(spark: SparkSession, data_dir: str, train_as_of=TRAIN_AS_OF, score_as_of=SCORE_AS_OF,
+                           model_dir: str | None = None, partitions: int = m.TRAINING_PARTITIONS) -> DataFrame:
+    """Train with the stored prior score as last input, save the model and score everyone with it.
+
+    ``historical_risk_score`` is the patient's highest stored score; the model reads 0 without one.
+    """
+    model, _ = train(spark, data_dir, train_as_of, use_prior_score=True, partitions=partitions)
+    path = model.save(model_dir or fresh_dir(spark, "risk_model"))
+    prior = prior_scores(ClinicalTables(spark, data_dir).patient_risk_scores)
+    return score_cohort(spark, data_dir, path, as_of=score_as_of).join(prior, "patient_id", "left").select(
+        "patient_id", PRIOR_SCORE, "risk_score", "risk_category")
+
+
 def holdout_split(rows: DataFrame, held_out_fraction: float = 0.25, salt: int = 7) -> DataFrame:
     """Add ``held_out``: a fixed split by patient holding out about 25% of the rows.
 
