@@ -253,9 +253,8 @@ class DatedTables:
     computed for all dates at once, from one scan of each table.  ``as_of`` is the pair's date.
     """
 
-    as_of = F.col("patient_id")["as_of"]
-
     def __init__(self, tables: ClinicalTables, dates: list[dt.date]) -> None:
+        self.as_of = F.col("patient_id")["as_of"]
         self._tables, self._dates = tables, F.array(*map(date_lit, dates))
 
     def __getattr__(self, name: str) -> DataFrame:
