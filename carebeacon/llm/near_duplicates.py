@@ -7,17 +7,13 @@ point below the document's weight wins the component.  Frequent shingles cost th
 logarithm of their count, and two documents agree in a component with a probability of
 their weighted Jaccard similarity, the overlap of the multisets over their union.
 
-Signatures are cut into bands.  Documents that share a band are compared, shingle by
-shingle, with the one among them that shares most bands with others: in a group of edited
-copies that is the original or close to it.  Those that turn out too different lead the next
-rounds, four times as many in each, until none are left.  As one minus the similarity is a
-metric, two documents can only be near copies if they are about equally like the first leader.
-Nor can they be if too few of their shingles fall into the same bins of a hash.  And two that
-are linked to the same partner are in one class already.  These rules lose no class
-and spare most of the comparisons.
-
-Known limit: a document that is a near copy only of one already linked to a leader, and of no
-leader itself, can stay apart, as settled documents are not compared again.
+Signatures are cut into bands, and texts that share one may be near copies.  Within such a group
+texts take turns to be compared with those behind them, shingle by shingle, best-connected ones
+first: in a group of edited copies that is the original or close to it.  After each turn all
+that is linked becomes one class, and later turns only compare texts whose classes still differ,
+those of settled classes included.  So no link between classes is lost, while most pairs of a
+large group are never looked at.  Nor are pairs compared whose whole signatures agree too little
+for the similarity asked for, by ``SURE`` standard deviations.
 """
 
 from __future__ import annotations
@@ -30,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carebeacon.llm.components import connected_components
-from carebeacon.llm.tables import text_key, text_or_empty, written
+from carebeacon.llm.tables import spread_join, text_key, text_or_empty, written
 from carebeacon.llm.words import hash_words, mix, text_slices, utf8
 
 SHINGLE_WORDS = 5
@@ -38,8 +34,9 @@ SIMILARITY = 0.8
 BANDS = 32
 ROWS = 7
 ARRIVALS = 1 << 14
-BINS = 48
-PARTNER = "struct<company:bigint,node:binary>"
+SURE = 3.75
+#: Of each signature component a byte is kept, seven in a number, to compare whole signatures.
+MARKS = 7
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -109,17 +106,17 @@ def signatures(owner: np.ndarray, items: np.ndarray, counts: np.ndarray, texts:
 
 def band_keys(texts: pa.Array, bands: int = BANDS,
               rows: int = ROWS) -> tuple[list[np.ndarray | None], np.ndarray]:
-    """One key per band for every text, None for a text without words, and its profile: the
-    number of its shingles that fall into each of ``BINS`` bins."""
-    owner, items, counts = shingles(texts)
-    bins = owner * BINS + (items % np.uint64(BINS)).astype(np.int64)
-    profiles = np.bincount(bins, counts, len(texts) * BINS).astype(np.int32).reshape(-1, BINS)
-    marks = signatures(owner, items, counts, len(texts), bands * rows)
-    words = marks.view(np.uint64).reshape(len(texts), bands, rows)
+    """One key per band for every text, None for a text without words, and a byte of each
+    signature component, packed."""
+    marks = signatures(*shingles(texts), len(texts), bands * rows)
+    words = marks.view(np.uint64)
+    short = (mix(words) & np.uint64(0xFF)).reshape(len(texts), -1, MARKS)
+    packed = (short << (np.arange(MARKS, dtype=np.uint64) * np.uint64(8))).sum(axis=2)
+    words = words.reshape(len(texts), bands, rows)
     keys = np.broadcast_to(np.arange(bands, dtype=np.uint64), (len(texts), bands)).copy()
     for r in range(rows):
         keys = mix(keys * _GOLDEN + words[:, :, r])
-    return [None if np.isnan(m[0]) else k for m, k in zip(marks, keys.view(np.int64))], profiles
+    return [None if np.isnan(m[0]) else k for m, k in zip(marks, keys.view(np.int64))], packed.view(np.int64)
 
 
 def weighted_jaccard(a: pa.Array, b: pa.Array) -> np.ndarray:
@@ -137,10 +134,10 @@ def weighted_jaccard(a: pa.Array, b: pa.Array) -> np.ndarray:
 
 def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        keys, profiles = band_keys(batch.column("text"))
+        keys, marks = band_keys(batch.column("text"))
         yield pa.RecordBatch.from_arrays(
             [batch.column("node"), pa.array(keys, pa.list_(pa.int64())),
-             pa.array(list(profiles), pa.list_(pa.int32()))], ["node", "keys", "profile"])
+             pa.array(list(marks), pa.list_(pa.int64()))], ["node", "keys", "marks"])
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,63 +147,65 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [batch.column("a"), batch.column("b"), pa.array(alike)], ["a", "b", "similarity"])
 
 
-def most_alike(a: str, b: str) -> Column:
-    """The highest similarity that two texts with these profiles can have."""
-    def total(counts: Column) -> Column:
-        return F.aggregate(counts, F.lit(0), lambda x, y: x + y)
+def agreement(a: str, b: str) -> Column:
+    """The share of signature components in which two texts agree, from their packed bytes."""
+    low, high = F.lit(0x7F7F7F7F7F7F7F), F.lit(0x80808080808080)
+    equal = F.lit(0)
+    for i in range(BANDS * ROWS // MARKS):
+        differ = F.col(a)[i].bitwiseXOR(F.col(b)[i])
+        # The high bit of a byte ends up set unless the two bytes are equal.
+        found = (differ.bitwiseAND(low) + low).bitwiseOR(differ).bitwiseAND(high)
+        equal += MARKS - F.bit_count(found)
+    return equal / (BANDS * ROWS)
 
-    both = total(F.zip_with(a, b, lambda x, y: F.least(x, y)))
-    return both / (total(F.col(a)) + total(F.col(b)) - both)
 
-
-def similar_pairs(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+def similar_pairs(texts: DataFrame, similarity: float = SIMILARITY, growth: int = 16) -> DataFrame | None:
     """Links (a, b) between the distinct texts, rows of (node, text), that are near copies.
 
-    Members of one group are linked by way of common partners, not pair by pair.
+    They connect all near copies that share a band, if not each pair of them.  ``growth`` times
+    as many texts of each group take their turn in every round.  None if no two texts share a band.
     """
-    banded = written(texts.mapInArrow(_banded, "node binary, keys array<bigint>, profile array<int>"), "bands")
+    banded = written(texts.mapInArrow(_banded, "node binary, keys array<bigint>, marks array<bigint>"), "bands")
     members = banded.select("node", F.explode("keys").alias("bucket")).distinct()
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = written(members.join(shared, "bucket"), "buckets")
+    if not members.limit(1).count():
+        return None
     company = members.groupBy("node").agg(F.sum("size").alias("company"))
-    profiles = banded.groupBy("node").agg(F.first("profile").alias("profile"))
-    members = members.join(company.join(profiles, "node"), "node").select(
-        "node", "bucket", "company", "profile", F.lit(0.0).alias("likeness"),
-        F.struct("company", "node").cast(PARTNER).alias("partner"))
+    nodes = written(banded.join(company, "node").groupBy("node", "company").agg(F.first("marks").alias("marks")), "nodes")
     used = written(texts.join(company, "node", "left_semi").dropDuplicates(["node"]), "texts")
-    links, heads_per_bucket = None, 1
-    while members.limit(1).count():
-        best = Window.partitionBy("bucket").orderBy(F.desc("company"), F.desc("node"))
-        heads = members.withColumn("rank", F.row_number().over(best)).where(
-            F.col("rank") <= heads_per_bucket).select(
-            "bucket", F.col("node").alias("a"), F.col("company").alias("a_company"),
-            F.col("likeness").alias("a_likeness"), F.col("profile").alias("a_profile"),
-            F.col("partner").alias("a_partner"))
-        to_compare = F.struct("company", "node") < F.struct("a_company", "a")
-        if links is not None:
-            to_compare &= F.col("partner") != F.col("a_partner")
-            to_compare &= F.abs(F.col("likeness") - F.col("a_likeness")) <= 1 - similarity + 1e-9
-            to_compare &= most_alike("profile", "a_profile") >= similarity - 1e-9
-        compared = written(members.join(heads, "bucket").where(to_compare).select(
-            "bucket", "a", F.col("node").alias("b"), F.struct("a_company", "a").alias("leader")), "compared")
-        sides = compared.select("a", "b").distinct().join(
-            used.withColumnsRenamed({"node": "b", "text": "other"}), "b").join(
+    turn = Window.partitionBy("bucket").orderBy(F.desc("company"), F.desc("node"))
+    members = written(members.join(nodes, "node").select(
+        "bucket", "node", "size", "marks", F.row_number().over(turn).alias("turn")), "members")
+    classes = nodes.select("node", F.col("node").alias("class"))
+    least = similarity - SURE * (similarity * (1 - similarity) / (BANDS * ROWS)) ** 0.5
+    links = compared = None
+    done, until = 0, 1
+    while True:
+        current = members.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
+        apart = current.groupBy("bucket").agg(F.min("class").alias("one"), F.max("class").alias("other"))
+        members = written(current.join(apart.where("one != other"), "bucket").where(F.col("size") > done + 1).select(
+            "bucket", "node", "size", "marks", "turn", "class"), "members")
+        if not members.limit(1).count():
+            return links
+        heads = members.where((F.col("turn") > done) & (F.col("turn") <= until)).select(
+            "bucket", *[F.col(c).alias(f"a_{c}") for c in ("node", "turn", "class", "marks")])
+        pairs = spread_join(members, heads, ["bucket"]).where(
+            (F.col("turn") > F.col("a_turn")) & (F.col("class") != F.col("a_class"))
+            & (agreement("marks", "a_marks") >= least)).select(
+            F.col("a_node").alias("a"), F.col("node").alias("b")).distinct()
+        if compared is not None:
+            pairs = pairs.join(compared, ["a", "b"], "left_anti")
+        sides = written(pairs, "pairs").join(used.withColumnsRenamed({"node": "b", "text": "other"}), "b").join(
             used.withColumnRenamed("node", "a"), "a").select("a", "b", "text", "other")
         scored = written(sides.mapInArrow(_compared, "a binary, b binary, similarity double"), "scored")
         found = scored.where(F.col("similarity") >= similarity).select("a", "b")
-        likeness = F.col("likest" if links is None else "likeness")
         links = found if links is None else links.union(found)
-        likest = compared.join(scored, ["a", "b"]).groupBy("bucket", F.col("b").alias("node")).agg(
-            F.max("similarity").alias("likest"))
-        partners = compared.join(found, ["a", "b"]).groupBy(F.col("b").alias("node")).agg(
-            F.max("leader").alias("leader"))
-        rest = members.join(heads.select("bucket", F.col("a").alias("node")), ["bucket", "node"], "left_anti")
-        members = written(rest.join(likest, ["bucket", "node"], "left").where(
-            F.coalesce("likest", F.lit(0.0)) < similarity).join(partners, "node", "left").select(
-            "node", "bucket", "company", "profile", likeness.alias("likeness"),
-            F.greatest("partner", F.col("leader").cast(PARTNER)).alias("partner")), "buckets")
-        heads_per_bucket *= 4
-    return links
+        compared = scored.select("a", "b") if compared is None else compared.union(scored.select("a", "b"))
+        members = members.drop("class")
+        if found.limit(1).count():
+            classes = connected_components(links).withColumnRenamed("component", "class")
+        done, until = until, until * growth
 
 
 def near_duplicate_classes(docs: DataFrame, text: str = "text",
