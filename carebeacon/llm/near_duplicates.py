@@ -150,20 +150,20 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def agreement(a: str, b: str) -> Column:
     """The share of signature components in which two texts agree, from their packed bytes."""
     low, high = F.lit(0x7F7F7F7F7F7F7F), F.lit(0x80808080808080)
-    equal = F.lit(0)
-    for i in range(BANDS * ROWS // MARKS):
-        differ = F.col(a)[i].bitwiseXOR(F.col(b)[i])
+
+    def unequal(x: Column, y: Column) -> Column:
         # The high bit of a byte ends up set unless the two bytes are equal.
-        found = (differ.bitwiseAND(low) + low).bitwiseOR(differ).bitwiseAND(high)
-        equal += MARKS - F.bit_count(found)
-    return equal / (BANDS * ROWS)
+        differ = x.bitwiseXOR(y)
+        return F.bit_count((differ.bitwiseAND(low) + low).bitwiseOR(differ).bitwiseAND(high))
+
+    return 1 - F.aggregate(F.zip_with(a, b, unequal), F.lit(0), lambda n, x: n + x) / (BANDS * ROWS)
 
 
-def similar_pairs(texts: DataFrame, similarity: float = SIMILARITY, growth: int = 16) -> DataFrame | None:
-    """Links (a, b) between the distinct texts, rows of (node, text), that are near copies.
+def linked_texts(texts: DataFrame, similarity: float = SIMILARITY, growth: int = 16) -> DataFrame | None:
+    """(node, component) for the distinct texts, rows of (node, text), that have near copies.
 
-    They connect all near copies that share a band, if not each pair of them.  ``growth`` times
-    as many texts of each group take their turn in every round.  None if no two texts share a band.
+    All near copies that share a band are in one component.  ``growth`` times as many texts of
+    each group take their turn in every round.  None if there are no near copies.
     """
     banded = written(texts.mapInArrow(_banded, "node binary, keys array<bigint>, marks array<bigint>"), "bands")
     members = banded.select("node", F.explode("keys").alias("bucket")).distinct()
@@ -175,22 +175,16 @@ def similar_pairs(texts: DataFrame, similarity: float = SIMILARITY, growth: int
     nodes = written(banded.join(company, "node").groupBy("node", "company").agg(F.first("marks").alias("marks")), "nodes")
     used = written(texts.join(company, "node", "left_semi").dropDuplicates(["node"]), "texts")
     turn = Window.partitionBy("bucket").orderBy(F.desc("company"), F.desc("node"))
-    members = written(members.join(nodes, "node").select(
-        "bucket", "node", "size", "marks", F.row_number().over(turn).alias("turn")), "members")
-    classes = nodes.select("node", F.col("node").alias("class"))
     least = similarity - SURE * (similarity * (1 - similarity) / (BANDS * ROWS)) ** 0.5
-    links = compared = None
+    tasks = texts.sparkSession.sparkContext.defaultParallelism * 4
+    members = written(members.join(nodes, "node").select(
+        "bucket", "node", "size", "marks", F.row_number().over(turn).alias("turn"), F.col("node").alias("class")), "members")
+    links = compared = classes = None
     done, until = 0, 1
-    while True:
-        current = members.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
-        apart = current.groupBy("bucket").agg(F.min("class").alias("one"), F.max("class").alias("other"))
-        members = written(current.join(apart.where("one != other"), "bucket").where(F.col("size") > done + 1).select(
-            "bucket", "node", "size", "marks", "turn", "class"), "members")
-        if not members.limit(1).count():
-            return links
+    while members.limit(1).count():
         heads = members.where((F.col("turn") > done) & (F.col("turn") <= until)).select(
             "bucket", *[F.col(c).alias(f"a_{c}") for c in ("node", "turn", "class", "marks")])
-        pairs = spread_join(members, heads, ["bucket"]).where(
+        pairs = spread_join(members, heads, ["bucket"], tasks=tasks).where(
             (F.col("turn") > F.col("a_turn")) & (F.col("class") != F.col("a_class"))
             & (agreement("marks", "a_marks") >= least)).select(
             F.col("a_node").alias("a"), F.col("node").alias("b")).distinct()
@@ -202,10 +196,15 @@ def similar_pairs(texts: DataFrame, similarity: float = SIMILARITY, growth: int
         found = scored.where(F.col("similarity") >= similarity).select("a", "b")
         links = found if links is None else links.union(found)
         compared = scored.select("a", "b") if compared is None else compared.union(scored.select("a", "b"))
-        members = members.drop("class")
         if found.limit(1).count():
-            classes = connected_components(links).withColumnRenamed("component", "class")
+            classes = connected_components(links)
+            members = members.join(classes, "node", "left").withColumn(
+                "class", F.coalesce("component", "class")).drop("component")
         done, until = until, until * growth
+        apart = members.groupBy("bucket").agg(F.min("class").alias("one"), F.max("class").alias("other"))
+        members = written(members.where(F.col("size") > done + 1).join(
+            apart.where("one != other").select("bucket"), "bucket"), "members")
+    return classes
 
 
 def near_duplicate_classes(docs: DataFrame, text: str = "text",
@@ -216,10 +215,8 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text",
     without words have no near copies.
     """
     texts = docs.select(text_key(text).alias("node"), text_or_empty(text).alias("text"))
-    links = similar_pairs(texts, similarity)
-    if links is None:
-        return docs.sparkSession.createDataFrame([], "node binary, component binary")
-    return connected_components(links)
+    classes = linked_texts(texts, similarity)
+    return docs.sparkSession.createDataFrame([], "node binary, component binary") if classes is None else classes
 
 
 def document_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",

@@ -35,16 +35,16 @@ def unit_interval(hashed: Column) -> Column:
 
 
 def spread_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner",
-                ways: int = 16) -> DataFrame:
+                ways: int = 16, tasks: int | None = None) -> DataFrame:
     """Join on ``keys``, where a key may have very many rows in ``many`` but one in ``few``.
 
     The rows of a key are spread over ``ways`` tasks by all their values, each of which gets
-    the key's row of ``few``.  All shuffle partitions are used, however few bytes there are,
-    as one side's rows may meet very many of the other's.
+    the key's rows of ``few``.  Set ``tasks`` where few bytes on both sides mean much work, which
+    adaptive execution would leave to a few tasks.
     """
-    tasks = int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = many.withColumn("__way", F.pmod(F.xxhash64(*many.columns), F.lit(ways)).cast("int")).repartition(
-        tasks, *keys, "__way")
+    spread = many.withColumn("__way", F.pmod(F.xxhash64(*many.columns), F.lit(ways)).cast("int"))
+    if tasks is not None:
+        spread = spread.repartition(tasks, *keys, "__way")
     every = few.withColumn("__way", F.explode(F.sequence(F.lit(0), F.lit(ways - 1))))
     return spread.join(every, [*keys, "__way"], how).drop("__way")
 

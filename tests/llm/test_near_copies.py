@@ -48,10 +48,10 @@ def test_no_class_is_split_or_joined(spark, growth):
         texts += [edited(rng, rng.choice((original, original, branch)), rng.randint(0, 6)) for _ in range(40)]
     texts = sorted({" ".join(t) for t in texts})
     rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string").withColumn("node", F.encode("text", "utf-8"))
-    links = nd.similar_pairs(rows.select("node", "text"), growth=growth)
+    classes = nd.linked_texts(rows.select("node", "text"), growth=growth)
     got = list(range(len(texts)))
     place = {t: i for i, t in enumerate(texts)}
-    for r in nd.connected_components(links).collect():
+    for r in classes.collect():
         got[place[bytes(r.node).decode()]] = place[bytes(r.component).decode()]
     assert len(set(got)) < len(texts) and got == all_classes(texts)
 
