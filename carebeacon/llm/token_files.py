@@ -131,8 +131,9 @@ class WordwiseTokenizer:
         distinct = [w.lower() if w.isascii() else w for w in words.dictionary.to_numpy(zero_copy_only=False).tolist()]
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        # A single mark after a letter at a word's end is a token of its own.
-        stems = [w[:-1] if w[-1:] in ".," and w[-2:-1].isalpha() else w for w in distinct]
+        # A single mark after a letter at a word's end is a token of its own.  The letter counts
+        # as the tokenizer sees it: a capital I with a dot ends in a combining dot once lowered.
+        stems = [w[:-1] if w[-1:] in ".," and w[-2:-1].lower()[-1:].isalpha() else w for w in distinct]
         new = [w for w in dict.fromkeys([".", ",", *stems]) if w not in self.known]
         self._learn([w for w in new if w.lower().isalpha()], 1000)
         self._learn([w for w in new if w not in self.known], 1)

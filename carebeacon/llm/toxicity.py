@@ -82,11 +82,12 @@ def _bags(texts: Sequence[str], per_slice: int = 200) -> list[tuple[np.ndarray,
 
 
 def fit(texts: Sequence[str], labels: Sequence[int], dim: int = 8, steps: int = 30,
-        rate: float = 0.5, rare: float = 0.0025, seed: int = 7) -> ToxicityModel:
+        rate: float = 0.5, doubt: float = 20.0, seed: int = 7) -> ToxicityModel:
     """Train embeddings and softmax together by gradient descent with momentum.
 
     Both classes weigh the same.  An embedding's step is divided by how common its
-    n-gram is; n-grams in less than the share ``rare`` of the texts keep a zero vector.
+    n-gram is, and shrinks where the n-gram is in few texts, by half at ``doubt`` texts:
+    chance would otherwise decide what rare n-grams of ordinary words mean.
     With two classes the softmax depends on the difference of their weights only, so
     that difference is what is trained.
     """
@@ -96,15 +97,14 @@ def fit(texts: Sequence[str], labels: Sequence[int], dim: int = 8, steps: int =
                              0.0 if not len(label) else float(label[0] * 20 - 10))
     n, buckets = len(label), 1 << BUCKET_BITS
     bags = _bags(texts)
-    common = sum(np.bincount(bucket, minlength=buckets) for _, bucket, _ in bags) >= rare * n
-    bags = [tuple(x[common[bag[1]]] for x in bag) for bag in bags]
+    seen = sum(np.bincount(bucket, minlength=buckets) for _, bucket, _ in bags).astype(np.float64) ** 2
     weight = np.where(label == 1, 0.5 / label.sum(), 0.5 / (n - label.sum()))
     rng = np.random.default_rng(seed)
     soft, bias = rng.normal(0, 1, dim).astype(np.float32), 0.0
     embed = np.zeros((buckets, dim), dtype=np.float32)
     speed = np.zeros_like(embed)
     usual = sum(np.bincount(bucket, share, buckets) for _, bucket, share in bags) / n
-    pace = (1 / (usual + 1e-7)).astype(np.float32)
+    pace = (seen / (seen + doubt ** 2) / (usual + 1e-7)).astype(np.float32)
     for _ in range(steps):
         votes = embed @ soft
         logits = sum(np.bincount(row, share * votes[bucket], n) for row, bucket, share in bags) + bias
@@ -164,9 +164,17 @@ def score_documents(docs: DataFrame, model: ToxicityModel, text: str = "text",
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """The documents that a model trained on ``labels`` scores below ``threshold``."""
-    scored = score_documents(docs, train(docs, labels), name="__toxicity")
-    return scored.where(F.col("__toxicity") < threshold).drop("__toxicity")
+    """The documents that a model trained on ``labels`` scores below ``threshold``.
+
+    Texts without a word are kept.  So is every document if no toxic ones or no others are
+    labelled, as nothing can be learned then.
+    """
+    model = train(docs, labels)
+    if not model.odds.any():
+        return docs
+    scored = score_documents(docs, model, name="__toxicity")
+    wordless = ~F.coalesce("text", F.lit("")).rlike(r"[0-9A-Za-z\x{80}-\x{10FFFF}]")
+    return scored.where((F.col("__toxicity") < threshold) | wordless).drop("__toxicity")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
