@@ -27,6 +27,18 @@ PROMPT_HEAD = (
 PROMPT_TAIL = "\n\nProvide a structured summary highlighting key risk factors:"
 
 
+SPACES = " \u00a0"
+
+
+def passages(text: str) -> Column:
+    """The sentences and lines of a text, without the spaces around them.
+
+    A sentence ends after a full stop, exclamation or question mark that a space follows.
+    """
+    parts = F.split(F.col(text), rf"(?<=[.!?])(?=[{SPACES}])|[\r\n]")
+    return F.transform(parts, lambda part: F.btrim(part, F.lit(SPACES)))
+
+
 def render_timestamp(ts: Column) -> Column:
     """'yyyy-MM-dd HH:mm:ss', plus '.ffffff' when the microseconds are non-zero.
 

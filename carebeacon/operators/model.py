@@ -198,9 +198,12 @@ TRAINING_PARTITIONS = 16
 
 def fit_risk_model(rows: DataFrame, features: tuple[str, ...], label: str = "label",
                    partitions: int = TRAINING_PARTITIONS, forest_params: dict | None = None,
-                   key: str = "patient_id") -> RiskModel:
+                   key: str = "patient_id", classifier=None) -> RiskModel:
     """Fit scaler, class weights and forest on ``rows`` (features as columns).
 
+    Another class of ``classifier`` with probabilities can take the forest's place; it gets the
+    same scaled inputs and row weights.
+
     Raises ``SingleClassError`` when the labels hold fewer than two classes.
     The forest depends on how rows are partitioned, so their number is a parameter:
     the same input and ``partitions`` give the same forest on any cluster.
@@ -220,8 +223,9 @@ def fit_risk_model(rows: DataFrame, features: tuple[str, ...], label: str = "lab
         scaling = fit_scaling(train, features)
         params = dict(FOREST_PARAMS)
         params.update(forest_params or {})
-        forest = RandomForestClassifier(featuresCol="features", labelCol="label",
-                                        weightCol="weight", **params)
+        columns = dict(featuresCol="features", labelCol="label", weightCol="weight")
+        forest = (RandomForestClassifier(**columns, **params) if classifier is None
+                  else classifier(**columns))
         assembler = VectorAssembler(inputCols=[f"{c}{_Z}" for c in features],
                                     outputCol="features", handleInvalid="error")
         pipeline = Pipeline(stages=[scaler_stage(scaling), assembler, forest]).fit(train)

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from carebeacon.functions.dates import as_timestamp
 from carebeacon.functions.encoder import HashedBagOfWords, encode_query, embedding_column
-from carebeacon.functions.text import HOUSING_QUERY
+from carebeacon.functions.text import HOUSING_QUERY, passages
 from carebeacon.operators import retrieval as r
 from carebeacon.operators import summaries as s
 from carebeacon.operators.features import patient_ids
@@ -174,6 +174,33 @@ def approx_topk_notes(spark: SparkSession, data_dir: str, k: int = 10, candidate
     return hits.select("patient_id", "rank", "note_id", "distance")
 
 
+SUMMARY_TOPICS = (
+    "Housing status and homelessness risk factors", "Social determinants of health",
+    "Psychiatric and substance use history", "Recent emergency department visits",
+    "Discharge planning and follow-up needs")
+
+
+def topic_evidence(spark: SparkSession, data_dir: str, topics: tuple[str, ...] = SUMMARY_TOPICS,
+                   encoder_factory=HashedBagOfWords, patient_ids: list[str] | DataFrame | None = None) -> DataFrame:
+    """Each patient's note passage nearest to each topic, word for word, to check summaries against.
+
+    Passages are sentences and lines.  Topics are numbered from 1; one that shares nothing with any
+    passage of a patient (distance 1) has no row.  Ties go to the first note, then passage.
+    """
+    notes = select_cohort(_notes(spark, data_dir), patient_ids)
+    found = notes.select("patient_id", "note_id", F.explode(passages("note_text")).alias("passage")).withColumn(
+        "embedding", embedding_column("passage", encoder_factory))
+    vectors = encoder_factory().encode(pd.Series(topics, dtype=object)).tolist()
+    # One distance per topic and passage, then the least per patient: only winners are shuffled.
+    distances = found.select("patient_id", "note_id", "passage", *[
+        F.round(r.cosine_distance(F.col("embedding"), v), 6).alias(f"d{i}") for i, v in enumerate(vectors, 1)])
+    nearest = [F.struct(F.lit(i).alias("topic_no"), F.min(F.when(F.col(f"d{i}") < 1, F.struct(
+        F.col(f"d{i}").alias("distance"), "note_id", "passage"))).alias("best")) for i in range(1, len(topics) + 1)]
+    return distances.groupBy("patient_id").agg(F.array(*nearest).alias("topics")).select(
+        "patient_id", F.inline("topics")).where(F.col("best").isNotNull()).select(
+        "patient_id", "topic_no", "best.note_id", "best.passage", "best.distance")
+
+
 # --------------------------------------------------------------------------- summaries
 
 def summary_context(spark: SparkSession, data_dir: str, k: int = 10, encoder_factory=HashedBagOfWords,

@@ -7,11 +7,11 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carebeacon.functions.dates import DEFAULT_AS_OF, as_date, date_lit, months_before
+from carebeacon.functions.dates import DEFAULT_AS_OF, as_date, date_lit, midnight_lit, months_before
 from carebeacon.operators import features as ops
 from carebeacon.operators.lookups import bounded_broadcast, rule_keys
 from carebeacon.plans import features
-from carebeacon.plans.features import MODEL_FEATURES, CohortTables, features_over_dates
+from carebeacon.plans.features import FEATURE_COLUMNS, MODEL_FEATURES, CohortTables, feature_table, features_over_dates
 from carebeacon.sources.tables import ClinicalTables
 
 
@@ -161,6 +161,60 @@ def feature_drift_report(spark: SparkSession, data_dir: str, before=dt.date(2025
     return feature_drift(rows, MODEL_FEATURES, dates)
 
 
+HISTORY_FEATURES = FEATURE_COLUMNS[8:]
+
+
+class LoadedTables(ClinicalTables):
+    """The tables of a folder with every patient standing for two: as known now and as known then.
+
+    ``patient_id`` becomes a pair of the id and ``known``.  Rows loaded at or after ``as_of`` belong
+    to the first alone.  So one scan of the history serves both.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, as_of: dt.date) -> None:
+        super().__init__(spark, data_dir)
+        self.as_of = as_of
+
+    def table(self, name: str) -> DataFrame:
+        rows = super().table(name)
+        if "patient_id" not in rows.columns:
+            return rows
+        sides = F.array(F.lit(False), F.lit(True))
+        if name != "patients":
+            late = F.col("created_at") >= midnight_lit(self.as_of)
+            sides = F.when(late, F.array(F.lit(False))).otherwise(sides)
+        return rows.withColumn("_known", F.explode(sides)).withColumn(
+            "patient_id", F.struct("patient_id", F.col("_known").alias("known"))).drop("_known")
+
+
+def late_load_skew(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """How far rows that were loaded only after ``as_of`` change the features of that date.
+
+    A model trained on such features has seen history that scoring on the day could not have.
+    One row per feature; NULL and NaN count as missing.
+    """
+    as_of = as_date(as_of)
+    rows = feature_table(LoadedTables(spark, data_dir, as_of), as_of, point_in_time=True)
+
+    def value(feature: str, known: bool) -> Column:
+        number = F.col(feature).cast("double")
+        wanted = (F.col("patient_id")["known"] == known) & ~F.isnan(number)
+        return F.max(F.when(wanted, number)).alias(f"{feature}_{'known' if known else 'complete'}")
+
+    # All feature rows of a patient agree in these columns.
+    patients = rows.groupBy(F.col("patient_id")["patient_id"].alias("id")).agg(
+        *[value(f, known) for f in HISTORY_FEATURES for known in (False, True)])
+
+    def summary(feature: str) -> Column:
+        complete, known = F.col(f"{feature}_complete"), F.col(f"{feature}_known")
+        changed = F.count_if((complete.isNull() != known.isNull()) | (F.abs(complete - known) > 1e-9))
+        return F.struct(F.lit(feature).alias("feature"), changed.alias("changed"),
+                        F.try_divide(changed, F.count(F.lit(1))).alias("changed_share"),
+                        F.avg(complete).alias("mean_complete"), F.avg(known).alias("mean_known"))
+
+    return patients.agg(F.array(*map(summary, HISTORY_FEATURES)).alias("s")).select(F.inline("s"))
+
+
 FEATURE_VIEW, TRAINING_VIEW = "vw_patient_features", "vw_ml_training_data"
 
 

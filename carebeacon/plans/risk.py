@@ -14,6 +14,7 @@ import datetime as dt
 import logging
 from functools import reduce
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -341,6 +342,57 @@ def holdout_evaluation(spark: SparkSession, data_dir: str, as_of=TRAIN_AS_OF,
         "n_train bigint, n_test bigint, auc double, precision double, recall double")
 
 
+#: name: how ``fit_risk_model`` is called for it
+CANDIDATES = {
+    "forest_10": {},
+    "forest_5": {"forest_params": {"maxDepth": 5}},
+    "logistic": {"classifier": LogisticRegression},
+}
+
+
+def select_risk_model(spark: SparkSession, data_dir: str, as_of=TRAIN_AS_OF, model_dir: str | None = None,
+                      candidates: dict[str, dict] | None = None, folds: int = 3,
+                      partitions: int = m.TRAINING_PARTITIONS) -> DataFrame:
+    """Compare candidate models by cross-validation, then train and save the best one.
+
+    Patients are dealt into folds by a hash of their id, so no patient is in both the training and
+    the test rows.  ``auc`` is measured on a fold by a model of all other folds; it is NULL if
+    either part lacks an outcome.  The candidate with the greatest mean is trained on all rows and
+    saved to ``model_dir``, ready for ``score_cohort``; ties go to the first name.
+    """
+    candidates = CANDIDATES if candidates is None else candidates
+    shared_dir(spark)
+    fold = (F.pmod(F.xxhash64(F.lit("fold"), "patient_id"), F.lit(folds)) + 1).cast("int")
+    rows = training_rows(spark, data_dir, as_of).withColumn("fold", fold).checkpoint()
+    sizes = {r.fold: r for r in rows.groupBy("fold").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(LABEL).alias("positives")).collect()}
+
+    def auc_of(name: str, k: int) -> float | None:
+        if k not in sizes or sizes[k].positives in (0, sizes[k].n):
+            return None
+        try:
+            model = m.fit_risk_model(rows.where(F.col("fold") != k), MODEL_FEATURES, LABEL, partitions, **candidates[name])
+        except m.SingleClassError:
+            return None
+        return metrics.exact_auc(model.probabilities(rows.where(F.col("fold") == k)).select(
+            F.col("probability_1").alias("score"), F.col(LABEL).alias("label")))
+
+    measured = {name: [auc_of(name, k) for k in range(1, folds + 1)] for name in sorted(candidates)}
+
+    def mean(name: str) -> float:
+        known = [auc for auc in measured[name] if auc is not None]
+        return sum(known) / len(known) if known else -1.0
+
+    best = max(measured, key=mean)
+    log.info("mean AUC by candidate: %s", {name: mean(name) for name in measured})
+    m.fit_risk_model(rows, MODEL_FEATURES, LABEL, partitions, **candidates[best]).save(
+        model_dir or fresh_dir(spark, "risk_model"))
+    return spark.createDataFrame(
+        [(name, k, sizes[k].n if k in sizes else 0, sizes[k].positives if k in sizes else 0, auc, name == best)
+         for name, aucs in measured.items() for k, auc in enumerate(aucs, 1)],
+        "candidate string, fold int, test_rows bigint, test_positives bigint, auc double, selected boolean")
+
+
 def risk_band_transitions(spark: SparkSession, data_dir: str, train_as_of=TRAIN_AS_OF,
                           score_as_of=SCORE_AS_OF, partitions: int = m.TRAINING_PARTITIONS) -> DataFrame:
     """Patients per (stored prior band, new band); no usable prior score is 'NONE'."""

@@ -79,17 +79,26 @@ def write_once(df: DataFrame, path: str, name: str) -> str:
     return f"{path.rstrip('/')}/{done[0]}"
 
 
-# Append-only tables keep each committed batch in its own ``part=`` folder.
+# Append-only tables keep each committed batch in its own ``part=`` folder.  A part that ends in
+# ``_BASE`` holds the rows of all parts before it that are still wanted.
 _PART = "part="
+_BASE = "-base"
 
 
 def committed_parts(spark: SparkSession, path: str) -> list[str]:
     """Folders of the committed batches of an append-only table, oldest first."""
-    return [f"{path.rstrip('/')}/{n}" for n in committed_folders(spark, path, _PART)]
+    names = committed_folders(spark, path, _PART)
+    base = max((i for i, name in enumerate(names) if name.endswith(_BASE)), default=0)
+    return [f"{path.rstrip('/')}/{n}" for n in names[base:]]
 
 
-def write_new_part(df: DataFrame, path: str) -> str:
-    """Append ``df`` as a new committed batch folder of the table at ``path``."""
-    target = f"{path.rstrip('/')}/{_PART}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+def write_new_part(df: DataFrame, path: str, replaces: bool = False) -> str:
+    """Append ``df`` as a new committed batch folder of the table at ``path``.
+
+    With ``replaces`` it takes the place of all batches so far; nothing else may write to the
+    table meanwhile.
+    """
+    name = f"{_PART}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}{_BASE if replaces else ''}"
+    target = f"{path.rstrip('/')}/{name}"
     df.write.parquet(target)
     return target
