@@ -142,6 +142,6 @@ def test_nearest_passage_of_each_topic(spark, odd_dir, sf001):
 
 
 def test_passages_end_at_spaces_after_stops_and_at_line_breaks(spark):
-    text = "Dr.X seen.  Walks!?  Home \r\nBP 1.5 ok.\tend."
+    text = "Dr.X seen. \u00a0Walks!?\u00a0 Home \r\nBP 1.5 ok.\tend."
     got = spark.createDataFrame([(text,)], "t string").select(passages("t")).first()[0]
     assert [p for p in got if p] == ["Dr.X seen.", "Walks!?", "Home", "BP 1.5 ok.\tend."]
