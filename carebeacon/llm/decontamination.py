@@ -1,9 +1,9 @@
 """Find and remove benchmark passages in training documents.
 
-The benchmark's word windows are hashed into a set that every task receives;
-tasks slide over the words of whole documents, look each window up and compare
-the words themselves before a hit counts.  The set's size is bounded: a benchmark
-with more windows is scanned in several passes, each with a part of the set.  The
+Every task receives the benchmark's texts and hashes their word windows into a set;
+it slides over the words of whole documents, looks each window up and compares
+the words themselves before a hit counts.  The texts' size is bounded: a larger
+benchmark is scanned in several passes, each with a part of it.  The
 findings of a pass are written before the next one starts, so that tasks hold one part
 at a time.
 """
@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carebeacon.llm.tables import written
-from carebeacon.llm.words import IS_WORD, LOWER, Words, hash_words, text_slices, utf8
+from carebeacon.llm.words import IS_WORD, LOWER, SLICE_BYTES, Words, hash_words, text_slices, utf8
 
 WINDOW_WORDS = 10
-WINDOWS_PER_PASS = 2_000_000
+#: Normalised benchmark text that tasks hold at a time; they need about five times as much memory.
+BYTES_PER_PASS = 32 << 20
 
 _SPACED = np.where(IS_WORD, LOWER, 0x20).astype(np.uint8)
 _FILTER_BITS = 20
@@ -36,34 +37,40 @@ def normalised(data: bytes) -> list[bytes]:
     return _SPACED[np.frombuffer(data, dtype=np.uint8)].tobytes().split()
 
 
-def item_windows(text: str | None, window: int) -> set[tuple[bytes, ...]]:
-    """All runs of ``window`` words; a shorter text is one run, one without words none."""
-    words = normalised((text or "").encode())
-    if not words:
-        return set()
-    length = min(window, len(words))
-    return {tuple(words[i:i + length]) for i in range(len(words) - length + 1)}
+class WindowSet:
+    """The hash and place of every window of some benchmark texts, about 20 bytes each.
 
+    ``texts`` are pairs of normalised words, joined by spaces, and the items that have them.  A
+    text of fewer than ``window`` words is one window.
+    """
 
-class WindowSet:
-    """Word windows by hash, with the items that hold each."""
-
-    def __init__(self, owners: dict[tuple[bytes, ...], set[str]]) -> None:
-        self.by_length: dict[int, tuple[np.ndarray, np.ndarray, list]] = {}
-        for length in sorted({len(w) for w in owners}):
-            same = [(w, sorted(ids)) for w, ids in owners.items() if len(w) == length]
-            joined = [b" ".join(w) for w, _ in same]
-            data = np.frombuffer(b"".join(joined), dtype=np.uint8)
-            ends = np.cumsum([0, *map(len, joined)])
-            _, hashes = hash_words(data, ends).windows(length)
+    def __init__(self, texts: list[tuple[bytes, list[str]]], window: int) -> None:
+        self.texts = texts
+        parts: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+        ends = np.cumsum([0, *(len(t) for t, _ in texts)])
+        cuts = np.flatnonzero(np.diff(ends[:-1] // SLICE_BYTES)) + 1
+        for a, b in zip([0, *cuts], [*cuts, len(texts)]):
+            offsets = ends[a:b + 1] - ends[a]
+            words = hash_words(np.frombuffer(b"".join(t for t, _ in texts[a:b]), dtype=np.uint8), offsets)
+            lengths = np.minimum(words.counts, window)
+            for length in np.unique(lengths[lengths > 0]).tolist():
+                begin, hashes = words.windows(length)
+                owner = np.searchsorted(words.first, begin, side="right") - 1
+                own = lengths[owner] == length
+                begin, owner = begin[own], owner[own]
+                places = [owner + a, words.start[begin] - offsets[owner], words.end[begin + length - 1] - offsets[owner]]
+                parts.setdefault(length, []).append((hashes[own], np.array(places, dtype=np.uint32)))
+        self.by_length = {}
+        for length, found in parts.items():
+            hashes, places = (np.concatenate(x, axis=-1) for x in zip(*found))
             order = np.argsort(hashes)
             bits = np.zeros(1 << _FILTER_BITS, dtype=bool)
             bits[hashes & np.uint64(len(bits) - 1)] = True
-            self.by_length[length] = (hashes[order], bits, [(joined[i], same[i][1]) for i in order])
+            self.by_length[length] = hashes[order], bits, places[:, order]
 
     def search(self, data: np.ndarray, words: Words) -> Iterator[tuple[int, int, list[str]]]:
         """(first word, length, items) of every window of ``words`` that is in the set."""
-        for length, (hashes, bits, known) in self.by_length.items():
+        for length, (hashes, bits, places) in self.by_length.items():
             begin, found = words.windows(length)
             maybe = np.flatnonzero(bits[found & np.uint64(len(bits) - 1)])
             at = np.searchsorted(hashes, found[maybe])
@@ -72,8 +79,9 @@ class WindowSet:
                 first = begin[i]
                 text = data[words.start[first]:words.end[first + length - 1]].tobytes()
                 text = b" ".join(normalised(text))
-                for same, items in known[a:b]:
-                    if same == text:
+                for number, start, end in places[:, a:b].T.tolist():
+                    same, items = self.texts[number]
+                    if same[start:end] == text:
                         yield int(first), length, items
 
 
@@ -88,14 +96,14 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def _scan(docs: DataFrame, owners: dict[tuple[bytes, ...], set[str]], text: str) -> DataFrame:
+def _scan(docs: DataFrame, known: dict[bytes, list[str]], window: int, text: str) -> DataFrame:
     """Add the findings of one pass to those that ``docs`` already has."""
-    shared = docs.sparkSession.sparkContext.broadcast(pickle.dumps(owners))
+    shared = docs.sparkSession.sparkContext.broadcast(pickle.dumps(list(known.items())))
     found = T._parse_datatype_string(FINDINGS)
     schema = T.StructType([f for f in docs.schema if f.name not in found.names] + list(found))
 
     def scan(batches):
-        windows = WindowSet(pickle.loads(shared.value))
+        windows = WindowSet(pickle.loads(shared.value), window)
         for batch in text_slices(batches, text):
             data, offsets = utf8(batch.column(text))
             words = hash_words(data, offsets)
@@ -118,7 +126,7 @@ def _scan(docs: DataFrame, owners: dict[tuple[bytes, ...], set[str]], text: str)
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS,
-                            windows_per_pass: int = WINDOWS_PER_PASS, text: str = "text",
+                            bytes_per_pass: int = BYTES_PER_PASS, text: str = "text",
                             item: str = "item_id") -> DataFrame:
     """``docs`` with ``n_words``, ``hits`` and ``items`` (existing columns of these names are
     replaced).
@@ -129,13 +137,16 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     """
     none = F.from_json(F.lit("{}"), FINDINGS)
     docs = docs.withColumns({n: none[n] for n in ("n_words", "hits", "items")})
-    owners: dict[tuple[bytes, ...], set[str]] = {}
+    known: dict[bytes, list[str]] = {}
+    size = 0
     for row in benchmark.select(F.col(item).cast("string"), "text").distinct().toLocalIterator():
-        if len(owners) >= windows_per_pass:
-            docs, owners = written(_scan(docs, owners, text), "benchmark-pass"), {}
-        for w in item_windows(row[1], window):
-            owners.setdefault(w, set()).add(row[0] or "")
-    return _scan(docs, owners, text)
+        words = b" ".join(normalised((row[1] or "").encode()))
+        if size and size + len(words) > bytes_per_pass:
+            docs, known, size = written(_scan(docs, known, window, text), "benchmark-pass"), {}, 0
+        if words:
+            known.setdefault(words, []).append(row[0] or "")
+            size += len(words)
+    return _scan(docs, known, window, text)
 
 
 def hit_words(hits: str = "hits") -> Column:
