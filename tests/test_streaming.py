@@ -76,6 +76,15 @@ def test_encounter_counts_stream_equals_batch_and_survives_restart(spark, tmp_pa
     assert (p1.encounters_12mo, p1.ed_visits_12mo) == (2, 2)
 
 
+def test_load_of_many_files_is_counted_in_one_batch(spark, tmp_path):
+    land, work = str(tmp_path / "land"), str(tmp_path / "work")
+    spark.createDataFrame(LOAD_1 + LOAD_2, ENC).repartition(4, "encounter_id", "created_at").write.parquet(f"{land}/l1")
+    assert len(list((tmp_path / "land" / "l1").glob("*.parquet"))) > 1
+    counts = {r.patient_id: r.encounters_12mo for r in se.encounter_stream_features(spark, land, work, AS_OF).collect()}
+    assert counts == {"p1": 2, "p2": 1, "p3": 1}
+    assert len(list((tmp_path / "work" / "counts").glob("batch=*"))) == 1
+
+
 def test_facility_alerts_once_per_patient(spark, tmp_path):
     land, work = str(tmp_path / "land"), str(tmp_path / "work")
     _land(spark, f"{land}/l1", LOAD_1)
