@@ -85,6 +85,15 @@ def test_load_of_many_files_is_counted_in_one_batch(spark, tmp_path):
     assert len(list((tmp_path / "work" / "counts").glob("batch=*"))) == 1
 
 
+def test_load_of_many_files_is_searched_for_alerts_in_one_batch(spark, tmp_path):
+    land, work = str(tmp_path / "land"), str(tmp_path / "work")
+    spark.createDataFrame(LOAD_2 + LOAD_3, ENC).repartition(4, "encounter_id").write.parquet(f"{land}/l1")
+    assert len(list((tmp_path / "land" / "l1").glob("*.parquet"))) > 1
+    found = {r.patient_id: r.visits for r in se.facility_visit_alerts(spark, land, _rules(spark), work, AS_OF).collect()}
+    assert found == {"p2": 1, "p3": 1}
+    assert len(list((tmp_path / "work" / "alerts").glob("batch=*"))) == 1
+
+
 def test_facility_alerts_once_per_patient(spark, tmp_path):
     land, work = str(tmp_path / "land"), str(tmp_path / "work")
     _land(spark, f"{land}/l1", LOAD_1)
