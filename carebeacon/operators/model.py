@@ -31,7 +31,8 @@ from carebeacon.functions.bands import band_scorer
 
 _Z = "__z"
 
-FOREST_PARAMS = dict(numTrees=100, maxDepth=10, minInstancesPerNode=10, seed=42)
+# Keeping each row's node spares walking every tree from its root at every level; the forest is the same.
+FOREST_PARAMS = dict(numTrees=100, maxDepth=10, minInstancesPerNode=10, seed=42, cacheNodeIds=True)
 
 
 class SingleClassError(ValueError):
@@ -192,8 +193,10 @@ def prepare_training(rows: DataFrame, partitions: int, key: str = "patient_id")
     return rows.repartition(partitions, key).sortWithinPartitions(*rows.columns)
 
 
-#: Raise it with the training rows; another number gives another forest.
+#: The least number of partitions; another number gives another forest.
 TRAINING_PARTITIONS = 16
+#: More rows than this per partition add partitions.
+PARTITION_ROWS = 50_000
 
 
 def fit_risk_model(rows: DataFrame, features: tuple[str, ...], label: str = "label",
@@ -205,8 +208,9 @@ def fit_risk_model(rows: DataFrame, features: tuple[str, ...], label: str = "lab
     same scaled inputs and row weights.
 
     Raises ``SingleClassError`` when the labels hold fewer than two classes.
-    The forest depends on how rows are partitioned, so their number is a parameter:
-    the same input and ``partitions`` give the same forest on any cluster.
+    The forest depends on how rows are partitioned, so the number of partitions follows from
+    ``partitions``, the least, and the number of rows alone: the same input and ``partitions``
+    give the same forest on any cluster.
     """
     base = rows.select(key, *features, F.col(label).cast("int").alias("label"))
     weights = class_weights(base).cache()
@@ -217,6 +221,7 @@ def fit_risk_model(rows: DataFrame, features: tuple[str, ...], label: str = "lab
                 "training labels hold a single class "
                 f"({', '.join(f'{r.label}: {r.n} rows' for r in present) or 'no rows'}); "
                 "a risk classifier needs both outcomes")
+        partitions = max(partitions, -(-sum(r.n for r in present) // PARTITION_ROWS))
         train = prepare_training(
             base.join(F.broadcast(weights.select("label", "weight")), "label"), partitions, key
         ).persist()

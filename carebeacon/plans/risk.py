@@ -68,7 +68,7 @@ def train(spark: SparkSession, data_dir: str, as_of=TRAIN_AS_OF, use_prior_score
     The training rows are checkpointed to the shared checkpoint folder, so the
     fit, the statistics and any later in-sample scoring read them without
     recomputing the features, and an executor loss cannot lose them.  ``partitions`` is the
-    number of tasks that train; raise it with the number of patients.
+    least number of tasks that train; many patients add more.
     """
     shared_dir(spark)
     rows = training_rows(spark, data_dir, as_of).checkpoint()

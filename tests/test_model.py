@@ -76,6 +76,14 @@ def test_saved_model_scores_identically(spark, tmp_path):
     assert a == b
 
 
+def test_training_tasks_grow_with_the_rows(spark, monkeypatch):
+    df = planted(spark, 600)
+    assert m.fit_risk_model(df, FEATS, "label", forest_params=dict(numTrees=2)).partitions == m.TRAINING_PARTITIONS
+    monkeypatch.setattr(m, "PARTITION_ROWS", 25)
+    model = m.fit_risk_model(df, FEATS, "label", forest_params=dict(numTrees=2))
+    assert model.partitions == 24 and model.forest.getCacheNodeIds()
+
+
 def test_same_input_same_forest(spark):
     df = planted(spark, 600)
     a = m.fit_risk_model(df, FEATS, "label", forest_params=dict(numTrees=10))
