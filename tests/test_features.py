@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
+from carebeacon.operators import features as ops
+from carebeacon.operators import lookups
 from carebeacon.plans import features as pf
+from carebeacon.sources.tables import read_table
 
 PARTS = [pf.demographics, pf.zip_risk, pf.encounter_counts, pf.ed_visits, pf.highrisk_visits,
          pf.homeless_facility_visits, pf.length_of_stay, pf.encounter_recency, pf.social_flags,
@@ -81,3 +86,9 @@ def test_later_rows_never_change_point_in_time_features(spark, sf0001):
     assert before == after
     assert sorted(map(tuple, pf.feature_table(grown, as_of).collect()), key=repr) != \
         sorted(map(tuple, pf.feature_table(t, as_of).collect()), key=repr)
+
+
+def test_large_patient_table_keeps_all_shuffle_partitions(spark, sf0001, monkeypatch):
+    patients = read_table(spark, sf0001, "patients")
+    monkeypatch.setattr(lookups, "SPREAD_BYTES", 0)
+    assert ops.demographics(patients, dt.date(2025, 6, 30)).rdd.getNumPartitions() == 8
