@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from carebeacon.functions.dates import DEFAULT_AS_OF, as_date
 from carebeacon.plans.features import FEATURE_COLUMNS, feature_table
+from carebeacon.session import fresh_dir
 from carebeacon.sources.schemas import SCHEMAS
 from carebeacon.sources.tables import conform
 from carebeacon.sources.versioned import committed_folders, read_current, write_next_version, write_once
@@ -70,7 +71,11 @@ def apply_load(spark: SparkSession, state: FeatureState, number: int,
         write_once(conform(rows, t), state.history_path(t), f"{_LOAD}{number:06d}")
     touched = reduce(DataFrame.union, [
         (load[t] if t in load else spark.createDataFrame([], SCHEMAS[t])).select("patient_id")
-        for t in TABLES]).distinct().persist()
+        for t in TABLES]).distinct()
+    # Stored, so that their size is known and few of them are broadcast.
+    path = fresh_dir(spark, "touched_patients")
+    touched.write.parquet(path)
+    touched = spark.read.parquet(path)
 
     def mine(t: str) -> DataFrame:
         return state.history(spark, t).join(touched, "patient_id", "left_semi")
@@ -89,11 +94,10 @@ def apply_load(spark: SparkSession, state: FeatureState, number: int,
         merged = current.join(touched, "patient_id", "left_anti").select(*FEATURE_COLUMNS) \
             .unionByName(fresh)
     write_next_version(merged, f"{state.path}/features")
-    times = [load[t].agg(F.max("created_at")).first()[0] for t in TABLES if t in load]
-    latest = max((x for x in times if x is not None), default=None)
+    times = [load[t].select("created_at") for t in TABLES if t in load]
+    latest = reduce(DataFrame.union, times).agg(F.max("created_at")).first()[0] if times else None
     write_once(spark.createDataFrame([(number, latest)], "load int, last_load_time timestamp_ntz"),
                f"{state.path}/progress", f"{_LOAD}{number:06d}")
-    touched.unpersist()
 
 
 def patient_features_incremental(spark: SparkSession, loads: list[dict[str, str]], rules,
