@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -29,7 +30,11 @@ from carebeacon.session import fresh_dir
 BLOCK = 128
 WITHIN_WIDTH = 0.9
 SEGMENT_BYTES = 4 << 20
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 1_000_000
+#: Signs that are tokens of their own after a letter, at the end of a word.
+MARKS = (".", ",")
+#: Not the capital I with a dot, which ends in a combining dot once lowered.
+LETTER = r"[^\x{130}\PL]"
 END_ID = 2
 
 _HEAD = 6
@@ -97,6 +102,12 @@ def unpack(packed: np.ndarray, starts: np.ndarray, n_ids: int) -> np.ndarray:
     return (rows + low).reshape(-1)[:n_ids]
 
 
+def _runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The places of runs that start at ``starts``, one run after the other."""
+    ends = np.cumsum(lengths)
+    return np.arange(int(lengths.sum())) + np.repeat(starts - ends + lengths, lengths)
+
+
 class WordwiseTokenizer:
     """A tokenizer that drops case and white space, applied to each distinct word once.
 
@@ -109,44 +120,69 @@ class WordwiseTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, list[int]] = {}
-
-    def _learn(self, words: list[str], together: int) -> None:
-        """Encode new words, ``together`` at a time; purely alphabetic ones are never split."""
-        runs = [words[i:i + together] for i in range(0, len(words), together)]
-        encoded = self.tokenizer.encode_batch(list(map(" ".join, runs)), add_special_tokens=False)
-        for run, e in zip(runs, encoded):
-            ids = e.ids
-            if together == 1:
-                self.known[run[0]] = ids
-                continue
-            ends = np.cumsum(np.bincount(np.array(e.word_ids), minlength=len(run))).tolist()
-            if len(ends) == len(run):
-                self.known.update((w, ids[a:b]) for w, a, b in zip(run, [0, *ends], ends))
+        self._forget()
+
+    def _forget(self) -> None:
+        """Know nothing but no word and the two marks; word i has the ids from ``bounds[i]`` on."""
+        self.words = pa.array([], pa.large_string())
+        self.bounds, self.ids = np.zeros(1, dtype=np.int64), np.zeros(0, dtype=np.uint32)
+        self._learn(pa.array(["", *MARKS], pa.large_string()), alone=True)
+
+    def _learn(self, words: pa.Array, alone: bool) -> None:
+        """Encode new words, each ``alone`` or many at a time; alphabetic ones are never split."""
+        words = words.to_pylist()
+        runs = [[w] for w in words] if alone else [words[i:i + 1000] for i in range(0, len(words), 1000)]
+        learned, lengths, ids, failed = [], [], [], []
+        for run, e in zip(runs, self.tokenizer.encode_batch(list(map(" ".join, runs)), add_special_tokens=False)):
+            counts = [len(e.ids)] if alone else np.bincount(np.array(e.word_ids), minlength=len(run))
+            if len(counts) == len(run):
+                learned += run
+                lengths.append(counts)
+                ids.append(e.ids)
+            else:
+                failed += run
+        self.words = pa.concat_arrays([self.words, pa.array(learned, pa.large_string())])
+        ends = np.cumsum(np.fromiter(chain.from_iterable(lengths), dtype=np.int64)) + len(self.ids)
+        self.bounds = np.concatenate([self.bounds, ends])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), dtype=np.uint32)])
+        if failed:
+            self._learn(pa.array(failed, pa.large_string()), alone=True)
+
+    def _places(self, words: pa.Array) -> np.ndarray:
+        """Where ``words`` stand among the known ones, new words being learned first."""
+        places = pc.index_in(words, value_set=self.words)
+        known = len(self.words)
+        missing = words.filter(places.is_null())
+        if len(missing):
+            new = missing.unique()
+            letters = pc.match_substring_regex(new, f"^{LETTER}+$")
+            self._learn(new.filter(letters), alone=False)
+            self._learn(new.filter(pc.invert(letters)), alone=True)
+            learned = pc.index_in(missing, value_set=self.words.slice(known))
+            places = pc.replace_with_mask(places, places.is_null(), pc.add(learned, pa.scalar(known, pa.int32())))
+        return places.to_numpy(zero_copy_only=False)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end with ``end_id`` after each text, and each text's number of ids."""
         split = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
         words = split.flatten().dictionary_encode()
-        distinct = [w.lower() if w.isascii() else w for w in words.dictionary.to_numpy(zero_copy_only=False).tolist()]
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        # A single mark after a letter at a word's end is a token of its own.  The letter counts
-        # as the tokenizer sees it: a capital I with a dot ends in a combining dot once lowered.
-        stems = [w[:-1] if w[-1:] in ".," and w[-2:-1].lower()[-1:].isalpha() else w for w in distinct]
-        new = [w for w in dict.fromkeys([".", ",", *stems]) if w not in self.known]
-        self._learn([w for w in new if w.lower().isalpha()], 1000)
-        self._learn([w for w in new if w not in self.known], 1)
-        ids = [self.known[s] if s == w else self.known[s] + self.known[w[-1]]
-               for s, w in zip(stems, distinct)]
-        length = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), dtype=np.uint32, count=int(length.sum()))
+        distinct = pc.ascii_lower(words.dictionary)
+        if len(self.words) > KNOWN_WORDS:
+            self._forget()
+        # A single mark after a letter at a word's end is a token of its own.
+        marked = pc.match_substring_regex(distinct, f"{LETTER}[{''.join(MARKS)}]$")
+        stems = pc.if_else(marked, pc.utf8_slice_codeunits(distinct, 0, -1), distinct)
+        mark = np.zeros(len(distinct), dtype=np.int64)
+        for place, sign in enumerate(MARKS, 1):
+            mark[pc.and_(marked, pc.ends_with(distinct, sign)).to_numpy(zero_copy_only=False)] = place
+        parts = np.column_stack([self._places(stems), mark]).reshape(-1)
+        sizes = np.diff(self.bounds)[parts]
+        flat = self.ids[_runs(self.bounds[parts], sizes)]
+        length = sizes.reshape(-1, 2).sum(axis=1)
         code = words.indices.to_numpy(zero_copy_only=False)
         per_word = length[code]
-        ends = np.cumsum(per_word)
-        source = np.arange(int(per_word.sum())) + np.repeat(
-            (np.cumsum(length) - length)[code] - ends + per_word, per_word)
-        bounds = np.concatenate([[0], ends])[np.cumsum(
+        source = _runs((np.cumsum(length) - length)[code], per_word)
+        bounds = np.concatenate([[0], np.cumsum(per_word)])[np.cumsum(
             np.concatenate([[0], pc.list_value_length(split).to_numpy(zero_copy_only=False)]))]
         counts = np.diff(bounds)
         out = np.full(len(source) + len(texts), end_id, dtype=np.uint32)
@@ -154,6 +190,12 @@ class WordwiseTokenizer:
         return out, counts + 1
 
 
+@lru_cache(maxsize=1)
+def wordwise_tokenizer(definition: str) -> WordwiseTokenizer:
+    """This process's tokenizer, so that the words of one task are known to the next."""
+    return WordwiseTokenizer(definition)
+
+
 def write_token_files(docs: DataFrame, tokenizer: str | Path, path: str, end_id: int = END_ID) -> None:
     """Encode the whole texts of ``docs`` and write them to the new table ``path`` in order of id.
 
@@ -165,7 +207,7 @@ def write_token_files(docs: DataFrame, tokenizer: str | Path, path: str, end_id:
     shared = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, part = WordwiseTokenizer(shared.value), TaskContext.get().partitionId()
+        words, part = wordwise_tokenizer(shared.value), TaskContext.get().partitionId()
         for number, batch in enumerate(text_slices(batches, most=SEGMENT_BYTES)):
             ids, lengths = words.encode(batch.column("text"), end_id)
             packed, blocks = pack(ids)
