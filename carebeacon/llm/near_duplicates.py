@@ -13,7 +13,9 @@ first: in a group of edited copies that is the original or close to it.  After e
 that is linked becomes one class, and later turns only compare texts whose classes still differ,
 those of settled classes included.  So no link between classes is lost, while most pairs of a
 large group are never looked at.  Nor are pairs compared whose whole signatures agree too little
-for the similarity asked for, by ``SURE`` standard deviations.
+for the similarity asked for, by ``SURE`` standard deviations, or whose parity sketches differ in
+more bits than the shingle multisets of similar texts can.  The sketches never rule out a link, and
+up to about a thousand words few other pairs get past them, however many texts of a group are almost similar.
 """
 
 from __future__ import annotations
@@ -37,6 +39,9 @@ ARRIVALS = 1 << 14
 SURE = 3.75
 #: Of each signature component a byte is kept, seven in a number, to compare whole signatures.
 MARKS = 7
+#: Bits of a parity sketch.
+PARITY_BITS = 2048
+SKETCH = "sketch struct<marks: array<bigint>, parity: array<bigint>, weight: bigint>"
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -104,11 +109,26 @@ def signatures(owner: np.ndarray, items: np.ndarray, counts: np.ndarray, texts:
     return first.reshape(texts, size)
 
 
-def band_keys(texts: pa.Array, bands: int = BANDS,
-              rows: int = ROWS) -> tuple[list[np.ndarray | None], np.ndarray]:
+def parity_sketches(owner: np.ndarray, items: np.ndarray, counts: np.ndarray, texts: int) -> np.ndarray:
+    """``PARITY_BITS`` bits per text, each telling whether an odd number of shingles fell on it.
+
+    One shingle more or less flips one bit, so two sketches never differ in more bits than the
+    multisets do in shingles.
+    """
+    rows = np.repeat(np.arange(len(items)), counts)
+    copy = np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
+    bit = mix(items[rows] + copy.astype(np.uint64) * _GOLDEN) % np.uint64(PARITY_BITS)
+    words = np.zeros(texts * (PARITY_BITS // 64), dtype=np.uint64)
+    place = owner[rows] * (PARITY_BITS // 64) + (bit >> np.uint64(6)).astype(np.int64)
+    np.bitwise_xor.at(words, place, np.uint64(1) << (bit & np.uint64(63)))
+    return words.view(np.int64).reshape(texts, -1)
+
+
+def band_keys(texts: pa.Array, bands: int = BANDS, rows: int = ROWS,
+              found: tuple[np.ndarray, ...] | None = None) -> tuple[list[np.ndarray | None], np.ndarray]:
     """One key per band for every text, None for a text without words, and a byte of each
-    signature component, packed."""
-    marks = signatures(*shingles(texts), len(texts), bands * rows)
+    signature component, packed.  ``found`` are the shingles of the texts, if known."""
+    marks = signatures(*(found or shingles(texts)), len(texts), bands * rows)
     words = marks.view(np.uint64)
     short = (mix(words) & np.uint64(0xFF)).reshape(len(texts), -1, MARKS)
     packed = (short << (np.arange(MARKS, dtype=np.uint64) * np.uint64(8))).sum(axis=2)
@@ -134,10 +154,14 @@ def weighted_jaccard(a: pa.Array, b: pa.Array) -> np.ndarray:
 
 def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        keys, marks = band_keys(batch.column("text"))
+        found, n = shingles(batch.column("text")), batch.num_rows
+        keys, marks = band_keys(batch.column("text"), found=found)
+        longs = pa.list_(pa.int64())
+        sketch = pa.StructArray.from_arrays(
+            [pa.array(list(marks), longs), pa.array(list(parity_sketches(*found, n)), longs),
+             pa.array(np.bincount(found[0], found[2], n).astype(np.int64))], ["marks", "parity", "weight"])
         yield pa.RecordBatch.from_arrays(
-            [batch.column("node"), pa.array(keys, pa.list_(pa.int64())),
-             pa.array(list(marks), pa.list_(pa.int64()))], ["node", "keys", "marks"])
+            [batch.column("node"), pa.array(keys, longs), sketch], ["node", "keys", "sketch"])
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,34 +183,43 @@ def agreement(a: str, b: str) -> Column:
     return 1 - F.aggregate(F.zip_with(a, b, unequal), F.lit(0), lambda n, x: n + x) / (BANDS * ROWS)
 
 
+def may_be_alike(a: str, b: str, similarity: float) -> Column:
+    """Whether the sketches of two texts allow for a ``similarity``."""
+    flipped = F.aggregate(F.zip_with(f"{a}.parity", f"{b}.parity", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                          F.lit(0), lambda n, x: n + x)
+    # Similar multisets differ in at most this share of their shingles; the rest is for rounding.
+    most = (1 - similarity) / (1 + similarity) * (F.col(f"{a}.weight") + F.col(f"{b}.weight")) + 0.001
+    least = similarity - SURE * (similarity * (1 - similarity) / (BANDS * ROWS)) ** 0.5
+    return (flipped <= most) & (agreement(f"{a}.marks", f"{b}.marks") >= least)
+
+
 def linked_texts(texts: DataFrame, similarity: float = SIMILARITY, growth: int = 16) -> DataFrame | None:
     """(node, component) for the distinct texts, rows of (node, text), that have near copies.
 
     All near copies that share a band are in one component.  ``growth`` times as many texts of
     each group take their turn in every round.  None if there are no near copies.
     """
-    banded = written(texts.mapInArrow(_banded, "node binary, keys array<bigint>, marks array<bigint>"), "bands")
+    banded = written(texts.mapInArrow(_banded, f"node binary, keys array<bigint>, {SKETCH}"), "bands")
     members = banded.select("node", F.explode("keys").alias("bucket")).distinct()
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = written(members.join(shared, "bucket"), "buckets")
     if not members.limit(1).count():
         return None
     company = members.groupBy("node").agg(F.sum("size").alias("company"))
-    nodes = written(banded.join(company, "node").groupBy("node", "company").agg(F.first("marks").alias("marks")), "nodes")
+    nodes = written(banded.join(company, "node").groupBy("node", "company").agg(F.first("sketch").alias("sketch")), "nodes")
     used = written(texts.join(company, "node", "left_semi").dropDuplicates(["node"]), "texts")
     turn = Window.partitionBy("bucket").orderBy(F.desc("company"), F.desc("node"))
-    least = similarity - SURE * (similarity * (1 - similarity) / (BANDS * ROWS)) ** 0.5
     tasks = texts.sparkSession.sparkContext.defaultParallelism * 4
     members = written(members.join(nodes, "node").select(
-        "bucket", "node", "size", "marks", F.row_number().over(turn).alias("turn"), F.col("node").alias("class")), "members")
+        "bucket", "node", "size", "sketch", F.row_number().over(turn).alias("turn"), F.col("node").alias("class")), "members")
     links = compared = classes = None
     done, until = 0, 1
     while members.limit(1).count():
         heads = members.where((F.col("turn") > done) & (F.col("turn") <= until)).select(
-            "bucket", *[F.col(c).alias(f"a_{c}") for c in ("node", "turn", "class", "marks")])
+            "bucket", *[F.col(c).alias(f"a_{c}") for c in ("node", "turn", "class", "sketch")])
         pairs = spread_join(members, heads, ["bucket"], tasks=tasks).where(
             (F.col("turn") > F.col("a_turn")) & (F.col("class") != F.col("a_class"))
-            & (agreement("marks", "a_marks") >= least)).select(
+            & may_be_alike("sketch", "a_sketch", similarity)).select(
             F.col("a_node").alias("a"), F.col("node").alias("b")).distinct()
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -66,3 +67,44 @@ def test_packed_signatures_agree_as_whole_ones_do(spark):
                                  "i int, a array<bigint>, b array<bigint>")
     for r in rows.select("i", nd.agreement("a", "b").alias("share")).collect():
         assert 0 <= r.share - (marks[0] == marks[r.i]).mean() < 0.02
+
+
+def test_texts_just_below_the_similarity_are_hardly_compared(spark, monkeypatch):
+    """Copies of one text that each differ elsewhere resemble each other a little too little."""
+    rng = random.Random(3)
+    original = [f"w{i}" for i in range(150)]
+    texts = []
+    for _ in range(200):
+        copy = list(original)
+        for place in (rng.randrange(10, 70), rng.randrange(80, 140)):
+            copy[place] = f"new{rng.randrange(10**9)}"
+        texts.append(" ".join(copy))
+    asked = []
+
+    def counted(df, purpose, write=nd.written):
+        out = write(df, purpose)
+        if purpose == "pairs":
+            asked.append(out.count())
+        return out
+
+    monkeypatch.setattr(nd, "written", counted)
+    left, right = zip(*((a, b) for i, a in enumerate(texts) for b in texts[:i]))
+    alike = nd.weighted_jaccard(pa.array(left), pa.array(right))
+    assert ((alike > 0.74) & (alike < nd.SIMILARITY)).mean() > 0.7
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select(F.encode("text", "utf-8").alias("node"), "text")
+    nd.linked_texts(rows)
+    assert 0 < sum(asked) < 5 * len(texts)
+
+
+def test_parity_sketches_differ_in_no_more_bits_than_texts_in_shingles():
+    rng = random.Random(8)
+    base = [f"w{rng.randrange(40)}" for _ in range(300)] + ["again"] * 50
+    texts = pa.array([" ".join(edited(rng, base, e)[:350 - e]) for e in (0, 1, 3, 9, 40)] + ["too few words", ""])
+    owner, items, counts = nd.shingles(texts)
+    bits = np.unpackbits(nd.parity_sketches(owner, items, counts, len(texts)).view(np.uint8), axis=1)
+    held = [dict(zip(items[owner == i].tolist(), counts[owner == i].tolist())) for i in range(len(texts))]
+    for i, a in enumerate(held):
+        for j, b in enumerate(held):
+            apart = sum(abs(a.get(s, 0) - b.get(s, 0)) for s in {*a, *b})
+            flipped = int((bits[i] != bits[j]).sum())
+            assert flipped <= apart and (apart - flipped) % 2 == 0 and flipped >= 0.7 * apart
