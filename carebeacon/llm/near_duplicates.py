@@ -41,7 +41,6 @@ SURE = 3.75
 MARKS = 7
 #: Bits of a parity sketch.
 PARITY_BITS = 2048
-SKETCH = "sketch struct<marks: array<bigint>, parity: array<bigint>, weight: bigint>"
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -124,11 +123,11 @@ def parity_sketches(owner: np.ndarray, items: np.ndarray, counts: np.ndarray, te
     return words.view(np.int64).reshape(texts, -1)
 
 
-def band_keys(texts: pa.Array, bands: int = BANDS, rows: int = ROWS,
-              found: tuple[np.ndarray, ...] | None = None) -> tuple[list[np.ndarray | None], np.ndarray]:
+def band_keys(texts: pa.Array, bands: int = BANDS,
+              rows: int = ROWS) -> tuple[list[np.ndarray | None], np.ndarray]:
     """One key per band for every text, None for a text without words, and a byte of each
-    signature component, packed.  ``found`` are the shingles of the texts, if known."""
-    marks = signatures(*(found or shingles(texts)), len(texts), bands * rows)
+    signature component, packed."""
+    marks = signatures(*shingles(texts), len(texts), bands * rows)
     words = marks.view(np.uint64)
     short = (mix(words) & np.uint64(0xFF)).reshape(len(texts), -1, MARKS)
     packed = (short << (np.arange(MARKS, dtype=np.uint64) * np.uint64(8))).sum(axis=2)
@@ -154,14 +153,20 @@ def weighted_jaccard(a: pa.Array, b: pa.Array) -> np.ndarray:
 
 def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        found, n = shingles(batch.column("text")), batch.num_rows
-        keys, marks = band_keys(batch.column("text"), found=found)
-        longs = pa.list_(pa.int64())
-        sketch = pa.StructArray.from_arrays(
-            [pa.array(list(marks), longs), pa.array(list(parity_sketches(*found, n)), longs),
-             pa.array(np.bincount(found[0], found[2], n).astype(np.int64))], ["marks", "parity", "weight"])
+        keys, marks = band_keys(batch.column("text"))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("node"), pa.array(keys, longs), sketch], ["node", "keys", "sketch"])
+            [batch.column("node"), pa.array(keys, pa.list_(pa.int64())),
+             pa.array(list(marks), pa.list_(pa.int64()))], ["node", "keys", "marks"])
+
+
+def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches):
+        owner, items, counts = shingles(batch.column("text"))
+        parity = parity_sketches(owner, items, counts, batch.num_rows)
+        weight = np.bincount(owner, counts, batch.num_rows).astype(np.int64)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("node"), pa.array(list(parity), pa.list_(pa.int64())), pa.array(weight)],
+            ["node", "parity", "weight"])
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,15 +204,18 @@ def linked_texts(texts: DataFrame, similarity: float = SIMILARITY, growth: int =
     All near copies that share a band are in one component.  ``growth`` times as many texts of
     each group take their turn in every round.  None if there are no near copies.
     """
-    banded = written(texts.mapInArrow(_banded, f"node binary, keys array<bigint>, {SKETCH}"), "bands")
+    banded = written(texts.mapInArrow(_banded, "node binary, keys array<bigint>, marks array<bigint>"), "bands")
     members = banded.select("node", F.explode("keys").alias("bucket")).distinct()
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = written(members.join(shared, "bucket"), "buckets")
     if not members.limit(1).count():
         return None
     company = members.groupBy("node").agg(F.sum("size").alias("company"))
-    nodes = written(banded.join(company, "node").groupBy("node", "company").agg(F.first("sketch").alias("sketch")), "nodes")
     used = written(texts.join(company, "node", "left_semi").dropDuplicates(["node"]), "texts")
+    parity = used.mapInArrow(_sketched, "node binary, parity array<bigint>, weight bigint")
+    marks = banded.join(company, "node").groupBy("node", "company").agg(F.first("marks").alias("marks"))
+    nodes = written(marks.join(parity, "node").select(
+        "node", "company", F.struct("marks", "parity", "weight").alias("sketch")), "nodes")
     turn = Window.partitionBy("bucket").orderBy(F.desc("company"), F.desc("node"))
     tasks = texts.sparkSession.sparkContext.defaultParallelism * 4
     members = written(members.join(nodes, "node").select(
