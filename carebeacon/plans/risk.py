@@ -439,9 +439,9 @@ def retrain_feedback_rounds(spark: SparkSession, data_dir: str, rounds: int = 3,
                              "patient_id", "left").persist()
         model = m.fit_risk_model(rows, features, LABEL, partitions)
         scored = model.probabilities(rows).select(
-            "patient_id", F.col("probability_1").alias("score"), F.col(LABEL).alias("label"))
+            "patient_id", F.col("probability_1").alias("score"), F.col(LABEL).alias("label")).persist()
         auc = metrics.exact_auc(scored)
-        fresh = best_score_per_patient(model.score(rows))
+        fresh = best_score_per_patient(scored.withColumnRenamed("score", "risk_score"))
         changed = (fresh.join(best_score_per_patient(prior.where(F.col("risk_score").isNotNull()))
                               .select("patient_id", F.col("risk_category").alias("before")),
                               "patient_id", "left")
@@ -450,6 +450,7 @@ def retrain_feedback_rounds(spark: SparkSession, data_dir: str, rounds: int = 3,
         prior = read_current(spark, table)
         stats = prior.agg(F.count(F.lit(1)).alias("n"), F.avg("risk_score").alias("mean")).first()
         results.append((r, rows.count(), auc, int(stats["n"]), stats["mean"], changed))
+        scored.unpersist()
         rows.unpersist()
     return spark.createDataFrame(
         results, "round int, n_train bigint, auc_in_sample double, n_scored bigint, "

@@ -122,3 +122,18 @@ def test_note_job_appends_a_summary_of_every_patient_with_notes(spark, sf0001, t
     assert rows_of_spark(got.select(*want.columns)) == rows_of_spark(want)
     assert rows_of_spark(sinks.read_summaries(spark, table)) == rows_of_spark(got.select(*sinks.SUMMARY_COLUMNS))
     assert notes.read_index(spark, index).count() == notes.embed_notes(spark, sf0001).count()
+
+
+def test_a_feedback_round_scores_each_row_once(spark, sf0001, tmp_path, monkeypatch):
+    scored, probabilities = spark.sparkContext.accumulator(0), m.RiskModel.probabilities
+
+    def counted(model, rows):
+        @F.udf("double")
+        def passed(p):
+            scored.add(1)
+            return p
+        return probabilities(model, rows).withColumn("probability_1", passed("probability_1"))
+
+    monkeypatch.setattr(m.RiskModel, "probabilities", counted)
+    done = risk.retrain_feedback_rounds(spark, sf0001, rounds=1, output_dir=str(tmp_path / "out"), partitions=2).first()
+    assert 0 < done.n_train == scored.value
